@@ -1,0 +1,11 @@
+"""Dense integer series, generated in parallel."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def number_series(spark: SparkSession, n: int = 10_000_000, num_partitions: int | None = None) -> DataFrame:
+    """Integers ``1..n`` in column ``num`` (int); empty when n < 1."""
+    return spark.range(1, max(n, 0) + 1, numPartitions=num_partitions).select(F.col("id").cast("int").alias("num"))
