@@ -71,12 +71,12 @@ def late_rows(df: DataFrame, late_after_days: int = 7) -> DataFrame:
     """
     order = [F.col("source").asc_nulls_first(), F.col("file_name").asc_nulls_first(),
              F.col("received_at").asc_nulls_first()]
-    numbered = global_row_number(df.select("source", "file_name", "received_at"), order, "_pos")
-    bounds = numbered.groupBy("source", "file_name").agg(F.min("_pos").alias("_first"),
+    numbered = global_row_number(df.select("source", "file_name", "received_at"), order, "_seq")
+    bounds = numbered.groupBy("source", "file_name").agg(F.min("_seq").alias("_first"),
                                                          F.count(F.lit(1)).alias("_rows"))
     target = bounds.select("source", "file_name",
-                           (F.col("_first") + F.ceil(F.col("_rows") / 2) - 1).cast("long").alias("_pos"))
-    medians = numbered.join(target, ["source", "file_name", "_pos"]).select(
+                           (F.col("_first") + F.ceil(F.col("_rows") / 2) - 1).cast("long").alias("_seq"))
+    medians = numbered.join(target, ["source", "file_name", "_seq"]).select(
         "source", "file_name", F.col("received_at").alias("_median"))
     late = df.join(medians, ["source", "file_name"]).where(
         F.col("received_at") > F.timestamp_add("DAY", F.lit(late_after_days), F.col("_median")))

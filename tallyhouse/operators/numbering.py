@@ -42,6 +42,8 @@ def global_row_number_cached(
     The caller may ``unpersist()`` the second frame once every use of the
     numbered frame has run (for example after writing it).
     """
+    if id_col in ("_part", "_pos", "_offset", "_rows"):
+        raise ValueError(f"id column name {id_col!r} is reserved")
     order = _as_cols(order_by)
     parts = num_partitions or default_partitions(df)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).persist(storage_level)

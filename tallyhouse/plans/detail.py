@@ -32,6 +32,8 @@ PARTITIONED_TABLE = "birth_detail_pt"
 SOURCE_YEAR = "source_year"
 ROWS_PER_TASK = 2_000_000
 ID_ORDER = [SOURCE_YEAR, "n", "region_code", "name_key", "gender"]
+DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
+                 "first_name_id int, name_key string, gender string, source_year int")
 
 
 class YearAlreadyLoaded(RuntimeError):
@@ -112,7 +114,7 @@ def _audit_years(warehouse: Warehouse, per_year: dict[int, int], years: list[int
 
 
 def read_detail(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DETAIL_TABLE).select(*DETAIL_COLUMNS)
+    return warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA).select(*DETAIL_COLUMNS)
 
 
 def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
@@ -127,23 +129,21 @@ def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int =
 
 def reset_birth_detail(warehouse: Warehouse) -> None:
     """Replace ``birth_detail`` with an empty table."""
-    schema = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
-              "first_name_id int, name_key string, gender string, source_year int")
-    warehouse.replace(DETAIL_TABLE, warehouse.spark.createDataFrame([], schema), partition_by=[SOURCE_YEAR])
+    warehouse.replace(DETAIL_TABLE, warehouse.spark.createDataFrame([], DETAIL_SCHEMA), partition_by=[SOURCE_YEAR])
 
 
 def loaded_years(warehouse: Warehouse) -> dict[int, int]:
     """Rows per source year in ``birth_detail``; reads only file metadata."""
     if not warehouse.exists(DETAIL_TABLE):
         return {}
-    rows = warehouse.read(DETAIL_TABLE).groupBy(SOURCE_YEAR).count().collect()
+    rows = warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA).groupBy(SOURCE_YEAR).count().collect()
     return {int(r[SOURCE_YEAR]): int(r["count"]) for r in rows}
 
 
 def _max_id(warehouse: Warehouse, up_to_year: int | None = None) -> int:
     if not warehouse.exists(DETAIL_TABLE):
         return 0
-    table = warehouse.read(DETAIL_TABLE)
+    table = warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA)
     if up_to_year is not None:
         table = table.where(F.col(SOURCE_YEAR) <= up_to_year)
     return int(table.agg(F.max("birth_id")).first()[0] or 0)
@@ -156,7 +156,7 @@ def append_birth_detail_year(warehouse: Warehouse, fact: DataFrame, year: int,
     Fails, appending nothing, when the table already holds rows of that year.
     """
     if warehouse.exists(DETAIL_TABLE):
-        present = warehouse.read(DETAIL_TABLE).where(F.col(SOURCE_YEAR) == year).limit(1).count()
+        present = warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA).where(F.col(SOURCE_YEAR) == year).limit(1).count()
         if present:
             raise YearAlreadyLoaded(f"birth_detail already holds source year {year}")
     start = _max_id(warehouse) + 1
@@ -167,7 +167,7 @@ def append_birth_detail_year(warehouse: Warehouse, fact: DataFrame, year: int,
     _audit_years(warehouse, per_year, [year])
     if not warehouse.exists(DETAIL_TABLE):
         reset_birth_detail(warehouse)
-    return warehouse.read(DETAIL_TABLE).where(F.col(SOURCE_YEAR) == year).select(*DETAIL_COLUMNS)
+    return warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA).where(F.col(SOURCE_YEAR) == year).select(*DETAIL_COLUMNS)
 
 
 def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,

@@ -47,14 +47,17 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when the table has been written, even if it holds no rows."""
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as e:
+            return "UNABLE_TO_INFER_SCHEMA" in str(e)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The stored table; ``schema`` reads a table that may hold no files."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def _writer(self, df: DataFrame, mode: str, partition_by: list[str] | None):
         w = df.write.mode(mode).option("compression", COMPRESSION)
@@ -69,7 +72,7 @@ class Warehouse:
         it replaces.
         """
         self._writer(df, "overwrite", partition_by).parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._writer(df, "append", partition_by).parquet(self.path(name))
