@@ -12,17 +12,26 @@ from tallyhouse.sources.landing import LOOKUP_BROADCAST_ROWS, region_files_liste
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.upserts import UpsertSpec, run_to_end, tied_keys, upsert_batch, winners
 
-REGION_SPEC = UpsertSpec(
-    key=[("k_region", F.upper("region_code")), ("report_year", F.col("birth_year")),
-         ("name_key", name_key("first_name")), ("k_gender", F.upper("gender"))],
-    required=REGION_REQUIRED, widths=REGION_WIDTHS, partition_col="report_year",
-    state_table="region_upsert_state", quarantine_table="region_upsert_quarantine")
-
-YEARLY_SPEC = UpsertSpec(
-    key=[("report_year", F.col("report_year")), ("name_key", name_key("first_name")),
-         ("k_gender", F.upper("gender"))],
-    required=YEARLY_REQUIRED, widths=YEARLY_WIDTHS, partition_col="report_year",
-    state_table="yearly_upsert_state", quarantine_table="yearly_upsert_quarantine")
+REGION_STATE = "region_upsert_state"
+YEARLY_STATE = "yearly_upsert_state"
+
+
+def _region_key():
+    return [("k_region", F.upper("region_code")), ("report_year", F.col("birth_year")),
+            ("name_key", name_key("first_name")), ("k_gender", F.upper("gender"))]
+
+
+def region_spec() -> UpsertSpec:
+    return UpsertSpec(key=_region_key(), required=REGION_REQUIRED, widths=REGION_WIDTHS,
+                      partition_col="report_year", state_table=REGION_STATE,
+                      quarantine_table="region_upsert_quarantine")
+
+
+def yearly_spec() -> UpsertSpec:
+    return UpsertSpec(key=[("report_year", F.col("report_year")), ("name_key", name_key("first_name")),
+                           ("k_gender", F.upper("gender"))],
+                      required=YEARLY_REQUIRED, widths=YEARLY_WIDTHS, partition_col="report_year",
+                      state_table=YEARLY_STATE, quarantine_table="yearly_upsert_quarantine")
 
 REGION_KEYS = ["k_region", "report_year", "name_key", "k_gender"]
 YEARLY_KEYS = ["report_year", "name_key", "k_gender"]
@@ -35,7 +44,7 @@ def _listed(batch: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def region_fact_state(wh: Warehouse, dim: DataFrame) -> DataFrame:
     """Current region fact: winning row per key whose name is in the dimension."""
-    state = wh.read(REGION_SPEC.state_table)
+    state = wh.read(REGION_STATE)
     win = winners(state, REGION_KEYS).join(dim.select("name_key", "first_name_id"), "name_key")
     return win.select(F.col("k_region").alias("region_code"), "report_year", "name_key",
                       F.col("k_gender").alias("gender"), "name_count", "received_at", "first_name_id")
@@ -51,6 +60,7 @@ def stream_region_counts_upsert(wh: Warehouse, stream: DataFrame, lookup: DataFr
     """
     lookup = lookup.select("region_code").cache()
     dim_ids = dim.select("name_key", "first_name_id")
+    spec = region_spec()
 
     def publish(merged: DataFrame, touched: list) -> None:
         win = winners(merged, REGION_KEYS).join(dim_ids, "name_key").select(
@@ -58,7 +68,7 @@ def stream_region_counts_upsert(wh: Warehouse, stream: DataFrame, lookup: DataFr
         wh.overwrite_partitions("name_by_year_state", win, ["report_year"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(wh, REGION_SPEC, _listed(batch, lookup), batch_id, publish)
+        upsert_batch(wh, spec, _listed(batch, lookup), batch_id, publish)
 
     run_to_end(stream, handle, checkpoint_location, "region_counts_upsert")
     return region_fact_state(wh, dim).drop("first_name_id")
@@ -66,22 +76,24 @@ def stream_region_counts_upsert(wh: Warehouse, stream: DataFrame, lookup: DataFr
 
 def region_upsert_quarantine(wh: Warehouse) -> DataFrame:
     """Quarantined lines and keys of the region upsert."""
-    return tied_keys(wh.read(REGION_SPEC.state_table), REGION_KEYS)
+    return tied_keys(wh.read(REGION_STATE), REGION_KEYS)
 
 
 def stream_yearly_counts_upsert(wh: Warehouse, stream: DataFrame, checkpoint_location: str) -> DataFrame:
     """Upsert streamed national lines into ``name_by_year``; returns the final state."""
 
+    spec = yearly_spec()
+
     def publish(merged: DataFrame, touched: list) -> None:
         win = winners(merged, YEARLY_KEYS).select("report_year", "name_key", "gender", "name_count")
         wh.overwrite_partitions("name_by_year", win, ["report_year"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = tag_source_year(batch).where(F.col("report_year").isNotNull())
-        upsert_batch(wh, YEARLY_SPEC, rows, batch_id, publish)
+        upsert_batch(wh, spec, rows, batch_id, publish)
 
     run_to_end(stream, handle, checkpoint_location, "yearly_counts_upsert")
-    state = wh.read(YEARLY_SPEC.state_table)
+    state = wh.read(YEARLY_STATE)
     return winners(state, YEARLY_KEYS).select("report_year", "name_key", F.col("k_gender").alias("gender"),
                                               "name_count", "received_at")
 
@@ -95,7 +107,7 @@ def stream_births_per_year(wh: Warehouse, stream: DataFrame, lookup: DataFrame,
     totals of every touched year are recomputed from the key state.
     """
     lookup = lookup.select("region_code").cache()
-    spec = UpsertSpec(key=REGION_SPEC.key, required=[], widths={}, partition_col="report_year",
+    spec = UpsertSpec(key=_region_key(), required=[], widths={}, partition_col="report_year",
                       state_table="births_stream_state", quarantine_table="births_stream_quarantine")
 
     def publish(merged: DataFrame, touched: list) -> None:
