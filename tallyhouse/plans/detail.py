@@ -172,12 +172,25 @@ def append_birth_detail_year(warehouse: Warehouse, fact: DataFrame, year: int,
 
 def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
                                  last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP) -> DataFrame:
-    """Append each source year in turn; years already loaded are skipped, so a
-    stopped run continues with the next year."""
+    """Append each source year in turn, ids continuing from the previous slice.
+
+    Years already loaded are skipped, so a stopped run continues with the
+    next year.  Births per year and the loaded years are read once; the
+    next id is carried from slice to slice.
+    """
+    per_year = births_per_source_year(fact, first_year, last_year, cap)
+    loaded = loaded_years(warehouse)
+    next_id = _max_id(warehouse) + 1
     for year in range(first_year, last_year + 1):
-        if year in loaded_years(warehouse):
+        if year in loaded:
             continue
-        append_birth_detail_year(warehouse, fact, year, cap)
+        births = per_year.get(year, 0)
+        if births:
+            _store(warehouse, _numbered_detail(fact, year, year, cap, next_id, births), "append")
+            next_id += births
+        _audit_years(warehouse, per_year, [year])
+    if not warehouse.exists(DETAIL_TABLE):
+        reset_birth_detail(warehouse)
     return read_detail(warehouse)
 
 
