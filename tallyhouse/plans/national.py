@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import clustered
-from tallyhouse.operators.star import key_lookup, name_dimension, with_name_key
+from tallyhouse.operators.star import key_lookup, name_dimension_cached, with_name_key
 from tallyhouse.plans import audit
 from tallyhouse.plans.validation import flag_rows, quarantine_rows
 from tallyhouse.schemas import (
@@ -83,7 +83,9 @@ def load_national_warehouse(
         good = flagged.where(F.size("rules") == 0)
         quarantine = warehouse.replace(NATIONAL_QUARANTINE_TABLE,
                                        quarantine_rows(flagged, "yearly", YEARLY_ROW_COLUMNS[1:]))
-        dim = warehouse.replace(DIMENSION_TABLE, name_dimension(good))
+        dim_rows, dim_cache = name_dimension_cached(good)
+        dim = warehouse.replace(DIMENSION_TABLE, dim_rows)
+        dim_cache.unpersist()
         fact = warehouse.replace(NATIONAL_FACT_TABLE,
                                  clustered(national_fact(good, dim), ["report_year", "name_key", "gender"]))
     finally:
