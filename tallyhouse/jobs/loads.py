@@ -151,3 +151,28 @@ def upsert_new_report_year(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = common.warehouse(spark, data_dir, "upsert_new_report_year")
     common.national(spark, data_dir, wh)
     return merge_report_year(wh, common.yearly_landing(spark, data_dir), LAST_REPORT_YEAR + 1).dimension
+
+
+# Collation of a host database that compares names ignoring case and
+# trailing spaces but not accents.
+HOST_NAME_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def host_collation_ids(dim: DataFrame, collation: str = HOST_NAME_COLLATION) -> DataFrame:
+    """Name ids numbered in the host database's collation order of the names.
+
+    A grouped insert that sorts before aggregating emits one row per name
+    in collation order and numbers rows as they are inserted; this gives
+    the same numbering.  Names equal under the collation share one key, so
+    ties are broken by the binary key only for names the collation orders
+    alike.
+    """
+    order = [F.collate(F.col("first_name"), collation).asc_nulls_first(), F.col("name_key").asc_nulls_first()]
+    return global_row_number(dim.select("name_key", "first_name"), order, "first_name_id", id_type="int")
+
+
+def reproduce_reference_name_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name ids as an original host-database build of the national load assigns them."""
+    wh = common.warehouse(spark, data_dir, "reproduce_reference_name_ids")
+    return host_collation_ids(common.national(spark, data_dir, wh).dimension).select(
+        "name_key", "first_name", "first_name_id")

@@ -212,3 +212,12 @@ def test_partitioned_read_prunes_partitions(spark):
         rng.explain("formatted")
     scan = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert scan and "partition_no" in scan[0] and ">= 3" in scan[0] and "<= 3" in scan[0]
+
+
+def test_host_collation_ids_are_dense_in_case_insensitive_order(spark):
+    from tallyhouse.jobs.loads import host_collation_ids
+
+    names = ["Zed", "abe", "Aaron", "mary", "Maryann", "bo"]
+    dim = spark.createDataFrame([(n.lower(), n) for n in names], "name_key string, first_name string")
+    got = [r.first_name for r in sorted(host_collation_ids(dim).collect(), key=lambda r: r.first_name_id)]
+    assert got == sorted(names, key=str.lower)
