@@ -79,16 +79,17 @@ rfact AS (
   FROM rgood g JOIN dim d USING (name_key)
 )"""
 
-# Birth detail 1966-2015: one row per birth, ids by (source year, n, region, name, gender).
+# Birth detail 1966-2015: one row per birth, ids by (source year, n), ties by
+# (count descending, region, name, gender).
 _DETAIL = _REGION + """,
 births AS (
   SELECT report_year AS source_year, region_code, first_name_id, name_key, gender,
-         unnest(range(1, least(name_count, 10000000) + 1)) AS n
+         least(name_count, 10000000) AS births, unnest(range(1, least(name_count, 10000000) + 1)) AS n
   FROM rfact WHERE report_year BETWEEN 1966 AND 2015 AND name_count >= 1
 ),
 detail AS (
   SELECT make_timestamp(source_year, 1, 1, 0, 0, 0) + to_minutes(CAST(n * 51 // 10 AS BIGINT)) AS birth_ts,
-         row_number() OVER (ORDER BY source_year, n, region_code, name_key, gender) AS birth_id,
+         row_number() OVER (ORDER BY source_year, n, births DESC, region_code, name_key, gender) AS birth_id,
          source_year, region_code, first_name_id, name_key, gender
   FROM births
 ),

@@ -3,24 +3,34 @@
 Each region fact row of a source year with count ``c >= 1`` becomes
 ``min(c, cap)`` synthetic births numbered n = 1.., stamped at 1 January plus
 ``floor(n * 51 / 10)`` minutes.  Birth ids run 1..N ascending by source year
-and then stamp; within one year the stamp grows with n, so (source year, n)
-orders the ids, and region, name key and gender -- unique within a year --
-break the remaining ties deterministically.
-
-The detail is stored partitioned by source year and sorted by id inside
-each file, so a year can be appended, replaced or resumed on its own, and
-the id column compresses to almost nothing.
+and then stamp; within one year the stamp grows with n.
+
+Ids are computed, not sorted out.  Within a year, the count rows are ranked
+1..R by (count descending, region, name key, gender), so the rows still
+producing births at level n are exactly ranks 1..M(n), M(n) being the
+number of rows with count >= n.  With S(n) = sum over rows of min(c, n - 1),
+the births below level n, the birth of rank k at level n gets
+
+    birth_id = base(year) + S(n) + k,
+
+and ids of level n fill (base + S(n), base + S(n + 1)] without gaps.  S and M
+come from a small per-year level table built from the count histogram, so
+no birth row is compared with any other.  The detail is then range
+partitioned on the id, sorted within each task and stored partitioned by
+source year: every file holds one contiguous id range, a year can be
+appended, replaced or resumed on its own, and the id column compresses to
+almost nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeline import birth_stamp, partition_no_of, range_partition_no
-from tallyhouse.operators.expand import capped_count, expand_counts
+from tallyhouse.operators.expand import DEFAULT_CHUNK_ROWS, capped_count
 from tallyhouse.operators.numbering import global_row_number_cached, partitions_for
 from tallyhouse.operators.quality import IntegrityError, assert_unique_ids
 from tallyhouse.plans import audit
@@ -31,7 +41,9 @@ DETAIL_TABLE = "birth_detail"
 PARTITIONED_TABLE = "birth_detail_pt"
 SOURCE_YEAR = "source_year"
 ROWS_PER_TASK = 2_000_000
-ID_ORDER = [SOURCE_YEAR, "n", "region_code", "name_key", "gender"]
+# Level tables up to this many rows (one per year and level, 24 bytes each)
+# are broadcast; larger ones are joined with a shuffle.
+LEVEL_BROADCAST_ROWS = 4_000_000
 DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
                  "first_name_id int, name_key string, gender string, source_year int")
 
@@ -60,43 +72,129 @@ def _parallelism(df: DataFrame, births: int) -> int:
     return partitions_for(births, ROWS_PER_TASK, floor=floor)
 
 
-def birth_events(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_year: int = DETAIL_LAST_YEAR,
-                 cap: int = EXPANSION_CAP, num_partitions: int | None = None) -> DataFrame:
-    """One row per synthetic birth, without ids: source_year, n, stamp and copied columns."""
-    source = detail_source_rows(fact, first_year, last_year)
-    expanded = expand_counts(source, "name_count", "n", cap, num_partitions=num_partitions)
-    stamp = birth_stamp(SOURCE_YEAR, "n")
-    return (expanded.drop("name_count")
-            .withColumn("birth_ts", stamp)
-            .withColumn("birth_year", F.year("birth_ts")))
-
+def ranked_sources(fact: DataFrame, first_year: int, last_year: int,
+                   cap: int = EXPANSION_CAP) -> tuple[DataFrame, DataFrame]:
+    """Count rows with ``births`` (capped count) and ``rank`` 1..R within their year.
 
-def number_births_cached(events: DataFrame, start: int = 1,
-                         num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Births with dense ids from ``start`` in (source year, stamp) order, and
-    the cached ranged rows behind them (release after the last use)."""
-    numbered, cached = global_row_number_cached(events, ID_ORDER, "birth_id", start, num_partitions)
-    return numbered.select(*DETAIL_COLUMNS, SOURCE_YEAR), cached
+    Ranks follow (births descending, region, name key, gender) -- a key
+    unique within a year -- and come from one global dense numbering, so a
+    year holding most rows is still spread over many tasks.  Returns the
+    ranked rows and the cached numbering behind them (release after use).
+    """
+    source = detail_source_rows(fact, first_year, last_year).withColumn("births", capped_count("name_count", cap))
+    order = [F.col(SOURCE_YEAR).asc(), F.col("births").desc(), F.col("region_code").asc_nulls_first(),
+             F.col("name_key").asc_nulls_first(), F.col("gender").asc_nulls_first()]
+    numbered, cached = global_row_number_cached(source, order, "_g")
+    # One row per source year: a bound set by the year range.
+    year_first = numbered.groupBy(SOURCE_YEAR).agg(F.min("_g").alias("_g0"))
+    ranked = (numbered.join(F.broadcast(year_first), SOURCE_YEAR)
+              .withColumn("rank", F.col("_g") - F.col("_g0") + F.lit(1)).drop("_g0"))
+    return ranked, cached
+
+
+def level_table(ranked: DataFrame) -> DataFrame:
+    """Per source year and level n: ``level_rows`` = M(n) and ``level_offset`` = S(n).
+
+    The histogram of counts per year (one row per distinct count) gives,
+    for each distinct count d with the next smaller distinct count d', the
+    rows with count >= d (M on levels d'+1..d) and the births of the rows
+    with count < d; S(n) = (n - 1) M(n) + births of the rows below.  Only
+    the histogram is windowed per year.
+    """
+    hist = ranked.groupBy(SOURCE_YEAR, "births").agg(F.count(F.lit(1)).alias("_h"),
+                                                      F.sum("births").alias("_hb"))
+    down = Window.partitionBy(SOURCE_YEAR).orderBy(F.col("births").desc())
+    so_far = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = hist.select(
+        SOURCE_YEAR, F.col("births").alias("_top"),
+        F.coalesce(F.lead("births").over(down), F.lit(0).cast("long")).alias("_below"),
+        F.sum("_h").over(so_far).alias("level_rows"),
+        (F.sum("_hb").over(Window.partitionBy(SOURCE_YEAR)) - F.sum("_hb").over(so_far)).alias("_under"),
+    )
+    levels = seg.select(SOURCE_YEAR, "level_rows", "_under",
+                        F.explode(F.sequence(F.col("_below") + 1, F.col("_top"))).alias("n"))
+    return levels.select(SOURCE_YEAR, "n", "level_rows",
+                         ((F.col("n") - 1) * F.col("level_rows") + F.col("_under")).alias("level_offset"))
+
+
+def year_bases(per_year: dict[int, int], start: int) -> dict[int, int]:
+    """Id before the first birth of each year when ids start at ``start``."""
+    bases, running = {}, start - 1
+    for year in sorted(per_year):
+        bases[year] = running
+        running += per_year[year]
+    return bases
+
+
+def check_numbering(ranked: DataFrame, levels: DataFrame) -> None:
+    """Check, before anything is written, what makes birth ids unique and dense.
+
+    Ids are a bijection from (year, level, rank) when the ranks of each
+    year are distinct and dense and every year's levels run 1..max without
+    a gap.  The global numbering behind the ranks is verified with the
+    shuffle-free id check; the level table is one row per level.
+    """
+    assert_unique_ids(ranked.select("_g"), "_g", "count row ranks")
+    gaps = (levels.groupBy(SOURCE_YEAR)
+            .agg(F.count(F.lit(1)).alias("levels"), F.min("n").alias("lo"), F.max("n").alias("hi"))
+            .where((F.col("lo") != 1) | (F.col("hi") != F.col("levels"))).limit(1).collect())
+    if gaps:
+        raise IntegrityError(f"birth level table has gaps: {gaps[0].asDict()}")
+
+
+def births_from_ranks(ranked: DataFrame, levels: DataFrame, bases: dict[int, int], num_partitions: int,
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """One row per birth with its computed id.
+
+    Each count row is cut into chunks of levels; the chunks (count-row
+    sized) are range partitioned by year and rank so that every task
+    expands a balanced, contiguous slice of one year.  Each birth looks up
+    its level in the level table -- broadcast when its size is proven
+    small -- and its id is base + S(n) + rank.
+    """
+    level_count = levels.count()
+    lookup = F.broadcast(levels) if level_count <= LEVEL_BROADCAST_ROWS else levels
+    last_chunk = F.floor((F.col("births") - 1) / F.lit(chunk_rows)).cast("long")
+    chunks = (ranked.select(SOURCE_YEAR, "rank", "births", "region_code", "first_name_id", "name_key", "gender")
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+              .repartitionByRange(num_partitions, SOURCE_YEAR, "rank", "_chunk"))
+    lo = F.col("_chunk") * F.lit(chunk_rows) + F.lit(1)
+    hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows), F.col("births"))
+    births = chunks.withColumn("n", F.explode(F.sequence(lo, hi))).join(lookup, [SOURCE_YEAR, "n"])
+    base = F.element_at(F.create_map(*[F.lit(x) for y, b in sorted(bases.items()) for x in (y, b)]),
+                        F.col(SOURCE_YEAR)) if bases else F.lit(0)
+    stamp = birth_stamp(SOURCE_YEAR, "n")
+    return births.select(
+        stamp.alias("birth_ts"),
+        (base.cast("long") + F.col("level_offset") + F.col("rank")).alias("birth_id"),
+        F.year(stamp).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
 
 
-def number_births(events: DataFrame, start: int = 1, num_partitions: int | None = None) -> DataFrame:
-    """Give births dense ids from ``start`` in (source year, stamp) order."""
-    return number_births_cached(events, start, num_partitions)[0]
+def numbered_births(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_year: int = DETAIL_LAST_YEAR,
+                    cap: int = EXPANSION_CAP, start: int = 1,
+                    num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Births of the source years with ids ``start..``; returns the rows and a
+    cached frame to release after their last use."""
+    per_year = births_per_source_year(fact, first_year, last_year, cap)
+    return _numbered_detail(fact, first_year, last_year, cap, start, per_year, num_partitions)
 
 
 def _numbered_detail(fact: DataFrame, first_year: int, last_year: int, cap: int, start: int,
-                     births: int) -> tuple[DataFrame, DataFrame]:
-    parts = _parallelism(fact, births)
-    events = birth_events(fact, first_year, last_year, cap, num_partitions=parts)
-    return number_births_cached(events, start, parts)
+                     per_year: dict[int, int], num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    parts = num_partitions or _parallelism(fact, sum(per_year.values()))
+    ranked, cached = ranked_sources(fact, first_year, last_year, cap)
+    levels = level_table(ranked)
+    check_numbering(ranked, levels)
+    return births_from_ranks(ranked, levels, year_bases(per_year, start), parts), cached
 
 
-def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame], mode: str) -> None:
-    """Check ids, then write; both passes read the one cached expansion."""
+def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame], mode: str,
+           births: int) -> None:
+    """Write the births in id order: each task holds one contiguous id range."""
     numbered, cached = numbered_and_cache
     try:
-        assert_unique_ids(numbered, "birth_id", "birth detail ids")
-        ordered = numbered.sortWithinPartitions(SOURCE_YEAR, "birth_id")
+        parts = _parallelism(numbered, births)
+        ordered = numbered.repartitionByRange(parts, "birth_id").sortWithinPartitions("birth_id")
         if mode == "replace":
             warehouse.replace(DETAIL_TABLE, ordered, partition_by=[SOURCE_YEAR])
         elif mode == "append":
@@ -121,8 +219,8 @@ def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int =
                        last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP) -> DataFrame:
     """Replace ``birth_detail`` with the births of ``[first_year, last_year]``."""
     per_year = births_per_source_year(fact, first_year, last_year, cap)
-    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, sum(per_year.values()))
-    _store(warehouse, numbered, "replace")
+    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year)
+    _store(warehouse, numbered, "replace", sum(per_year.values()))
     _audit_years(warehouse, per_year, sorted(per_year))
     return read_detail(warehouse)
 
@@ -162,8 +260,8 @@ def append_birth_detail_year(warehouse: Warehouse, fact: DataFrame, year: int,
     start = _max_id(warehouse) + 1
     per_year = births_per_source_year(fact, year, year, cap)
     if per_year.get(year, 0):
-        numbered = _numbered_detail(fact, year, year, cap, start, per_year[year])
-        _store(warehouse, numbered, "append")
+        numbered = _numbered_detail(fact, year, year, cap, start, per_year)
+        _store(warehouse, numbered, "append", per_year[year])
     _audit_years(warehouse, per_year, [year])
     if not warehouse.exists(DETAIL_TABLE):
         reset_birth_detail(warehouse)
@@ -186,7 +284,8 @@ def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_ye
             continue
         births = per_year.get(year, 0)
         if births:
-            _store(warehouse, _numbered_detail(fact, year, year, cap, next_id, births), "append")
+            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births})
+            _store(warehouse, numbered, "append", births)
             next_id += births
         _audit_years(warehouse, per_year, [year])
     if not warehouse.exists(DETAIL_TABLE):
@@ -223,8 +322,9 @@ def resume_birth_detail_load(warehouse: Warehouse, fact: DataFrame, first_year:
         raise IntegrityError(f"kept birth ids are not dense: {kept} rows, largest id {start - 1}")
     births = sum(expected.get(y, 0) for y in todo)
     if births:
-        numbered = _numbered_detail(fact, todo[0], todo[-1], cap, start, births)
-        _store(warehouse, numbered, "partitions")
+        todo_years = {y: expected[y] for y in todo if expected.get(y, 0)}
+        numbered = _numbered_detail(fact, todo[0], todo[-1], cap, start, todo_years)
+        _store(warehouse, numbered, "partitions", births)
     _audit_years(warehouse, expected, [y for y in todo if expected.get(y, 0)])
     return read_detail(warehouse)
 

@@ -24,8 +24,7 @@ fact_rows = st.lists(
 def test_detail_ids_dense_and_regroup_to_counts(spark, rows, parts):
     data = [(y, r, k, f"n{k}", g, c) for y, r, k, g, c in rows]
     fact = spark.createDataFrame(data, FACT_SCHEMA)
-    events = plan.birth_events(fact, 1966, 1967, num_partitions=parts)
-    out = plan.number_births(events, 1, parts).collect()
+    out = plan.numbered_births(fact, 1966, 1967, num_partitions=parts)[0].collect()
     expected = {}
     for y, r, k, g, c in rows:
         if 1966 <= y <= 1967 and c is not None and c >= 1:
@@ -38,6 +37,13 @@ def test_detail_ids_dense_and_regroup_to_counts(spark, rows, parts):
     assert got == expected
     ordered = sorted(out, key=lambda o: o.birth_id)
     assert [(o.source_year, o.birth_ts) for o in ordered] == sorted((o.source_year, o.birth_ts) for o in out)
+    counts = {(y, r, k, g): min(c, 10_000_000) for y, r, k, g, c in rows if c is not None and c >= 1}
+    by_stamp = {}
+    for o in ordered:
+        by_stamp.setdefault((o.source_year, o.birth_ts), []).append(
+            (-counts[(o.source_year, o.region_code, o.first_name_id, o.gender)], o.region_code, f"n{o.first_name_id}",
+             o.gender))
+    assert all(v == sorted(v) for v in by_stamp.values())
     for o in out:
         assert o.birth_ts >= dt.datetime(o.source_year, 1, 1) and o.birth_year == o.birth_ts.year
 
@@ -51,19 +57,19 @@ def _plan_text(df) -> str:
 
 def test_detail_plan_has_no_nested_loop_python_or_product(spark):
     fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 30), (1967, "AB", 2, "n2", "M", 7)], FACT_SCHEMA)
-    text = _plan_text(plan.number_births(plan.birth_events(fact, 1966, 2015, num_partitions=4), 1, 4))
+    text = _plan_text(plan.numbered_births(fact, 1966, 2015, num_partitions=4)[0])
     for bad in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text
     assert "rangepartitioning" in text.lower()
-    # the only single-partition exchange carries the per-partition counts, not detail rows
+    # single-partition exchanges carry only the per-partition counts of the ranking
     single = [line for line in text.splitlines() if "SinglePartition" in line]
-    assert len(single) <= 1
+    assert len(single) <= 2
 
 
 def test_fact_filters_reach_the_scan(spark, tmp_path):
     fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 30)], FACT_SCHEMA)
     fact.write.parquet(str(tmp_path / "fact"))
     stored = spark.read.parquet(str(tmp_path / "fact"))
-    text = _plan_text(plan.birth_events(stored, 1966, 2015))
+    text = _plan_text(plan.detail_source_rows(stored, 1966, 2015))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(report_year,1966)" in pushed[0] and "GreaterThanOrEqual(name_count,1)" in pushed[0]

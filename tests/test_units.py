@@ -146,7 +146,8 @@ def test_golden_warehouse_end_to_end(spark):
     detail = plan.build_birth_detail(wh, reg.fact, 1966, 1967).orderBy("birth_id").collect()
     assert [d.birth_id for d in detail] == list(range(1, 18))
     first_four = [(d.region_code, d.first_name_id, d.gender) for d in detail[:4]]
-    assert first_four == [("AK", 2, "M"), ("AK", 3, "F"), ("AL", 1, "F"), ("AL", 3, "F")]
+    # ties at one stamp: larger counts first, then region, name and gender
+    assert first_four == [("AL", 3, "F"), ("AK", 2, "M"), ("AK", 3, "F"), ("AL", 1, "F")]
     assert detail[15].birth_ts == dt.datetime(1966, 1, 1, 0, 51)
     assert detail[16].birth_ts == dt.datetime(1967, 1, 1, 0, 5) and detail[16].region_code == "AK"
     pt = plan.build_partitioned_birth_detail(wh, plan.read_detail(wh))
@@ -169,7 +170,7 @@ def test_slices_resume_and_append_match_one_build(spark):
         plan.append_birth_detail_year(wh, reg.fact, 1967)
     # a stop in the middle of 1966: keep its first five births only
     plan.reset_birth_detail(wh)
-    partial = plan.number_births(plan.birth_events(reg.fact, 1966, 1966)).where(F.col("birth_id") <= 5)
+    partial = plan.numbered_births(reg.fact, 1966, 1966)[0].where(F.col("birth_id") <= 5)
     wh.append(plan.DETAIL_TABLE, partial, partition_by=[plan.SOURCE_YEAR])
     resumed = sorted(tuple(x) for x in plan.resume_birth_detail_load(wh, reg.fact, 1966, 1967).collect())
     assert resumed == whole
