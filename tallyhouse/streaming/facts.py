@@ -23,7 +23,7 @@ def _region_key():
 
 def region_spec() -> UpsertSpec:
     return UpsertSpec(key=_region_key(), required=REGION_REQUIRED, widths=REGION_WIDTHS,
-                      partition_col="report_year", state_table=REGION_STATE,
+                      partition_col="k_region", state_table=REGION_STATE,
                       quarantine_table="region_upsert_quarantine")
 
 
@@ -34,6 +34,7 @@ def yearly_spec() -> UpsertSpec:
                       state_table=YEARLY_STATE, quarantine_table="yearly_upsert_quarantine")
 
 REGION_KEYS = ["k_region", "report_year", "name_key", "k_gender"]
+BIRTH_CHANGES = "births_per_year_changes"
 YEARLY_KEYS = ["report_year", "name_key", "k_gender"]
 
 
@@ -64,8 +65,8 @@ def stream_region_counts_upsert(wh: Warehouse, stream: DataFrame, lookup: DataFr
 
     def publish(merged: DataFrame, touched: list) -> None:
         win = winners(merged, REGION_KEYS).join(dim_ids, "name_key").select(
-            "report_year", "region_code", "first_name_id", "name_key", "gender", "name_count")
-        wh.overwrite_partitions("name_by_year_state", win, ["report_year"])
+            "report_year", "region_code", "first_name_id", "name_key", "gender", "name_count", "k_region")
+        wh.overwrite_partitions("name_by_year_state", win, ["k_region"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(wh, spec, _listed(batch, lookup), batch_id, publish)
@@ -103,24 +104,43 @@ def stream_births_per_year(wh: Warehouse, stream: DataFrame, lookup: DataFrame,
     """Running births per birth year and gender from streamed region lines.
 
     Only countable lines enter (listed file, known year, positive count,
-    gender F or M); per key the latest line replaces earlier ones, and the
-    totals of every touched year are recomputed from the key state.
+    gender F or M); per key the latest line replaces earlier ones.  Each
+    micro-batch records, before touching the key state, how the winning
+    lines of its keys change the totals; totals are the sum of those
+    changes.  A replayed batch reuses its recorded change, so a restart
+    neither loses nor double counts.
     """
     lookup = lookup.select("region_code").cache()
-    spec = UpsertSpec(key=_region_key(), required=[], widths={}, partition_col="report_year",
+    spec = UpsertSpec(key=_region_key(), required=[], widths={}, partition_col="k_region",
                       state_table="births_stream_state", quarantine_table="births_stream_quarantine")
 
-    def publish(merged: DataFrame, touched: list) -> None:
-        totals = (winners(merged, REGION_KEYS).groupBy("report_year", F.col("k_gender").alias("gender"))
-                  .agg(F.sum(F.col("name_count").cast("long")).alias("births")))
-        wh.overwrite_partitions("births_per_year", totals, ["report_year"])
+    def contribution(rows: DataFrame | None, sign: int) -> DataFrame | None:
+        if rows is None:
+            return None
+        return (winners(rows, REGION_KEYS).groupBy("report_year", F.col("k_gender").alias("gender"))
+                .agg((F.sum(F.col("name_count").cast("long")) * F.lit(sign)).alias("births")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _listed(batch, lookup).where(
             F.col("region_code").isNotNull() & F.col("birth_year").isNotNull() & F.col("gender").isNotNull()
             & F.col("first_name").isNotNull() & (F.col("first_name") != "")
             & (F.col("name_count") > 0) & F.upper("gender").isin("F", "M"))
-        upsert_batch(wh, spec, rows, batch_id, publish)
+
+        def record_change(before: DataFrame | None, after: DataFrame) -> None:
+            recorded = (wh.exists(BIRTH_CHANGES)
+                        and wh.read(BIRTH_CHANGES).where(F.col("batch_id") == batch_id).limit(1).count() > 0)
+            if recorded:
+                return
+            parts = [p for p in (contribution(after, 1), contribution(before, -1)) if p is not None]
+            change = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+            change = (change.groupBy("report_year", "gender").agg(F.sum("births").alias("births"))
+                      .select("*", F.lit(batch_id).alias("batch_id")))
+            wh.overwrite_partitions(BIRTH_CHANGES, change, ["batch_id"])
+
+        upsert_batch(wh, spec, rows, batch_id, before_merge=record_change)
 
     run_to_end(stream, handle, checkpoint_location, "births_per_year")
-    return wh.read("births_per_year").select("report_year", "gender", "births")
+    if not wh.exists(BIRTH_CHANGES):
+        return wh.spark.createDataFrame([], "report_year int, gender string, births bigint")
+    return (wh.read(BIRTH_CHANGES).groupBy("report_year", "gender").agg(F.sum("births").alias("births"))
+            .where(F.col("births") != 0))

@@ -2,10 +2,11 @@
 
 Each micro-batch is merged by ``foreachBatch``.  The state table holds, per
 key, every distinct good row at the latest arrival time seen so far (one
-row, unless distinct rows tie).  A batch touches only the partitions
-(report years) of its own rows: those partitions are read, merged with the
-batch, checkpointed to cut the lineage to the files being replaced, and
-written back with dynamic partition overwrite.  Merging is idempotent -- a
+row, unless distinct rows tie).  A batch touches only the state partitions
+of its own rows (regions for region lines, which arrive file by file;
+report years for national lines): those partitions are read, the batch's
+keys are merged, the result is checkpointed to cut the lineage to the files
+being replaced, and written back with dynamic partition overwrite.  Merging is idempotent -- a
 replayed batch gives the same state -- so a restart from the stream
 checkpoint neither loses nor double counts rows.  Rows breaking a
 single-row rule are written to a quarantine table partitioned by batch id,
@@ -51,8 +52,16 @@ def merge_latest(state: DataFrame | None, batch: DataFrame, key_names: list[str]
 
 
 def upsert_batch(wh: Warehouse, spec: UpsertSpec, batch: DataFrame, batch_id: int,
-                 on_partitions: Callable[[DataFrame, list], None] | None = None) -> None:
-    """Merge one micro-batch of already selected rows into the state table."""
+                 on_partitions: Callable[[DataFrame, list], None] | None = None,
+                 before_merge: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
+    """Merge one micro-batch of already selected rows into the state table.
+
+    Only the state partitions the batch touches are read, and within them
+    only the keys of the batch change: the other rows are carried over.
+    ``before_merge`` sees the affected state rows before and after the
+    merge, ahead of any state write; ``on_partitions`` sees the rewritten
+    partitions.
+    """
     _ensure_checkpoint_dir(wh)
     extra = [e.alias(n) for n, e in spec.key if n not in batch.columns]
     keyed = batch.select("*", *extra)
@@ -64,13 +73,21 @@ def upsert_batch(wh: Warehouse, spec: UpsertSpec, batch: DataFrame, batch_id: in
     if not touched:
         return
     key_names = [n for n, _ in spec.key]
-    state = None
+    batch_keys = good.select(*key_names).distinct()
+    part_state = affected = rest = None
     if wh.exists(spec.state_table):
-        state = wh.read(spec.state_table).where(F.col(spec.partition_col).isin(touched)).select(*good.columns)
-    merged = merge_latest(state, good, key_names).checkpoint(eager=True)
-    wh.overwrite_partitions(spec.state_table, merged, [spec.partition_col])
+        part_state = (wh.read(spec.state_table).where(F.col(spec.partition_col).isin(touched))
+                      .select(*good.columns))
+        affected = part_state.join(batch_keys, key_names, "left_semi")
+        rest = part_state.join(batch_keys, key_names, "left_anti")
+    merged = merge_latest(affected, good, key_names)
+    if before_merge is not None:
+        before_merge(affected, merged)
+    rows = merged if rest is None else rest.unionByName(merged)
+    rewritten = rows.checkpoint(eager=True)
+    wh.overwrite_partitions(spec.state_table, rewritten, [spec.partition_col])
     if on_partitions is not None:
-        on_partitions(merged, touched)
+        on_partitions(rewritten, touched)
 
 
 def winners(state: DataFrame, key_names: list[str]) -> DataFrame:
