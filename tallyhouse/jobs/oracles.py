@@ -1,468 +1,22 @@
-"""DuckDB SQL stating the results of the jobs, over views named after the
-delivery tables (yearly_counts, region_counts, region_codes).
+"""DuckDB statements of the jobs' results, one ``sql/<job>.sql`` file per job.
 
-Each statement is written independently of the Spark code: file selection,
-validation and keys are spelled out in SQL, ids use one global
-``row_number()``, and the birth expansion is an unnest of a range.  The
-tests compare each job with its statement.
+Each statement runs over views named after the delivery tables
+(yearly_counts, region_counts, region_codes) and is written independently of
+the Spark code: file selection, validation and keys are spelled out in SQL,
+ids use one global ``row_number()``, and the birth expansion is an unnest of
+a range.  The tests compare each job with its statement.
 """
 
-# Distinct lines of the national files 1880-2017 with their report year.
-_YEARLY = r"""
-yearly AS (
-  SELECT DISTINCT file_name, first_name, gender, name_count, received_at,
-         CAST(substr(file_name, 4, 4) AS INTEGER) AS report_year
-  FROM yearly_counts
-  WHERE regexp_full_match(file_name, 'yob[0-9]{4}\.txt')
-    AND CAST(substr(file_name, 4, 4) AS INTEGER) BETWEEN 1880 AND 2017
-)"""
+from __future__ import annotations
 
-# Lines of the region files the lookup names, repeats kept.
-_LISTED = """
-listed AS (
-  SELECT r.file_name, r.region_code, r.gender, r.birth_year, r.first_name, r.name_count, r.received_at
-  FROM region_counts r WHERE r.file_name IN (SELECT region_code || '.TXT' FROM region_codes)
-)"""
+from pathlib import Path
 
-# The national load: validation, duplicate keys, dimension ids in key order.
-_NATIONAL = _YEARLY + """,
-yflag AS (
-  SELECT *, lower(rtrim(first_name)) AS name_key, upper(gender) AS gender_key,
-    (first_name IS NULL OR first_name = '' OR gender IS NULL OR gender = '' OR name_count IS NULL) AS bad_required,
-    (coalesce(length(first_name) > 255, false) OR coalesce(length(gender) > 1, false)) AS bad_width
-  FROM yearly
-),
-ydup AS (
-  SELECT report_year, name_key, gender_key FROM yflag WHERE NOT bad_required AND NOT bad_width
-  GROUP BY ALL HAVING count(*) > 1
-),
-ygood AS (
-  SELECT f.* FROM yflag f WHERE NOT bad_required AND NOT bad_width
-    AND NOT EXISTS (SELECT 1 FROM ydup d WHERE d.report_year = f.report_year AND d.name_key = f.name_key
-                    AND d.gender_key = f.gender_key)
-),
-dim AS (
-  SELECT CAST(row_number() OVER (ORDER BY name_key) AS INTEGER) AS first_name_id, name_key,
-         CAST(length(name_key) AS INTEGER) AS name_length,
-         min(report_year) AS first_report_year, max(report_year) AS last_report_year,
-         CAST(sum(name_count) AS BIGINT) AS total_name_count
-  FROM ygood GROUP BY name_key
-),
-nfact AS (
-  SELECT g.report_year, d.first_name_id, g.name_key, g.gender, g.name_count FROM ygood g JOIN dim d USING (name_key)
-)"""
+SQL_DIR = Path(__file__).with_name("sql")
 
-# The region load against the national dimension.
-_REGION = _NATIONAL + "," + _LISTED + """,
-rflag AS (
-  SELECT DISTINCT * FROM listed
-),
-rflag2 AS (
-  SELECT *, lower(rtrim(first_name)) AS name_key, upper(region_code) AS region_key, upper(gender) AS gender_key,
-    (region_code IS NULL OR region_code = '' OR gender IS NULL OR gender = '' OR birth_year IS NULL
-     OR first_name IS NULL OR first_name = '' OR name_count IS NULL) AS bad_required,
-    (coalesce(length(region_code) > 2, false) OR coalesce(length(gender) > 1, false)
-     OR coalesce(length(first_name) > 15, false)) AS bad_width
-  FROM rflag
-),
-rdup AS (
-  SELECT region_key, birth_year, name_key, gender_key FROM rflag2 WHERE NOT bad_required AND NOT bad_width
-  GROUP BY ALL HAVING count(*) > 1
-),
-rgood AS (
-  SELECT f.* FROM rflag2 f WHERE NOT bad_required AND NOT bad_width
-    AND NOT EXISTS (SELECT 1 FROM rdup d WHERE d.region_key = f.region_key AND d.birth_year = f.birth_year
-                    AND d.name_key = f.name_key AND d.gender_key = f.gender_key)
-),
-rfact AS (
-  SELECT g.birth_year AS report_year, g.region_code, d.first_name_id, g.name_key, g.gender, g.name_count
-  FROM rgood g JOIN dim d USING (name_key)
-)"""
 
-# Birth detail 1966-2015: one row per birth, ids by (source year, n), ties by
-# (count descending, region, name, gender).
-_DETAIL = _REGION + """,
-births AS (
-  SELECT report_year AS source_year, region_code, first_name_id, name_key, gender,
-         least(name_count, 10000000) AS births, unnest(range(1, least(name_count, 10000000) + 1)) AS n
-  FROM rfact WHERE report_year BETWEEN 1966 AND 2015 AND name_count >= 1
-),
-detail AS (
-  SELECT make_timestamp(source_year, 1, 1, 0, 0, 0) + to_minutes(CAST(n * 51 // 10 AS BIGINT)) AS birth_ts,
-         row_number() OVER (ORDER BY source_year, n, births DESC, region_code, name_key, gender) AS birth_id,
-         source_year, region_code, first_name_id, name_key, gender
-  FROM births
-),
-pdetail AS (
-  SELECT birth_ts, birth_id, CAST(year(birth_ts) AS INTEGER) AS birth_year, region_code, first_name_id, name_key,
-         gender, CAST(least(greatest(year(birth_ts) - 1964, 1), 56) AS INTEGER) AS partition_no, source_year
-  FROM detail
-)"""
+def statement(name: str) -> str:
+    """The statement of job ``name``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
 
-_DETAIL_COLS = "birth_ts, birth_id, birth_year, region_code, first_name_id, name_key, gender"
 
-
-def _with(ctes: str, select: str) -> str:
-    return "WITH" + ctes + "\n" + select
-
-
-ORACLE_SQL: dict[str, str] = {
-    "tag_source_year": """
-SELECT file_name, first_name, gender, name_count, received_at,
-       CASE WHEN regexp_full_match(file_name, 'yob[0-9]{4}\\.txt') THEN CAST(substr(file_name, 4, 4) AS INTEGER) END
-         AS report_year
-FROM yearly_counts""",
-    "read_yearly_files": """
-SELECT first_name, gender, name_count, CAST(substr(file_name, 4, 4) AS INTEGER) AS report_year
-FROM yearly_counts
-WHERE regexp_full_match(file_name, 'yob[0-9]{4}\\.txt') AND CAST(substr(file_name, 4, 4) AS INTEGER) BETWEEN 1880 AND 2017""",
-    "read_region_files": _with(_LISTED, "SELECT region_code, gender, birth_year, first_name, name_count FROM listed"),
-    "region_lookup": "SELECT region_code, region_name FROM region_codes",
-    "conform_region_rows": _with(_LISTED, "SELECT birth_year AS report_year, region_code, first_name, gender, name_count FROM listed"),
-    "unlisted_region_files": """
-SELECT file_name, count(*) AS rows FROM region_counts
-WHERE file_name NOT IN (SELECT region_code || '.TXT' FROM region_codes) GROUP BY file_name""",
-    "global_row_number": """
-SELECT file_name, region_code, gender, birth_year, first_name, name_count, received_at,
-       row_number() OVER (ORDER BY birth_year NULLS FIRST, region_code NULLS FIRST, gender NULLS FIRST,
-                          first_name NULLS FIRST, name_count NULLS FIRST, received_at NULLS FIRST,
-                          file_name NULLS FIRST) AS row_no
-FROM region_counts""",
-    "load_national_warehouse": _with(_NATIONAL, "SELECT * FROM nfact"),
-    "load_region_warehouse": _with(_REGION, "SELECT * FROM rfact"),
-    "filter_fact_years": _with(_REGION, "SELECT * FROM rfact WHERE report_year BETWEEN 1966 AND 2015"),
-    "write_clustered_fact": _with(_REGION, "SELECT * FROM rfact"),
-    "replace_table_rerun": _with(_NATIONAL, "SELECT * FROM nfact"),
-    "assign_name_ids": _with(_YEARLY, """
-SELECT name_key, CAST(row_number() OVER (ORDER BY name_key) AS INTEGER) AS first_name_id
-FROM (SELECT DISTINCT lower(rtrim(first_name)) AS name_key FROM yearly WHERE first_name IS NOT NULL AND first_name <> '')"""),
-    "lifetime_name_summary": _with(_YEARLY, """
-SELECT lower(rtrim(first_name)) AS name_key, min(report_year) AS first_report_year, max(report_year) AS last_report_year,
-       CAST(sum(name_count) AS BIGINT) AS total_name_count, CAST(length(lower(rtrim(first_name))) AS INTEGER) AS name_length
-FROM yearly WHERE first_name IS NOT NULL AND first_name <> '' AND name_count IS NOT NULL GROUP BY 1, 5"""),
-    "order_names_by_total": _with(_YEARLY, """
-SELECT name_key, total_name_count,
-       CAST(row_number() OVER (ORDER BY total_name_count DESC, name_key) AS INTEGER) AS rank
-FROM (SELECT lower(rtrim(first_name)) AS name_key, CAST(sum(name_count) AS BIGINT) AS total_name_count
-      FROM yearly WHERE first_name IS NOT NULL AND first_name <> '' AND name_count IS NOT NULL GROUP BY 1)"""),
-    "first_n_names": _with(_YEARLY, """
-SELECT * FROM (
-  SELECT name_key, total_name_count,
-         CAST(row_number() OVER (ORDER BY total_name_count DESC, name_key) AS INTEGER) AS rank
-  FROM (SELECT lower(rtrim(first_name)) AS name_key, CAST(sum(name_count) AS BIGINT) AS total_name_count
-        FROM yearly WHERE first_name IS NOT NULL AND first_name <> '' AND name_count IS NOT NULL GROUP BY 1))
-WHERE rank <= 100"""),
-    "national_fact_lookup": _with(_YEARLY + """,
-named AS (SELECT *, lower(rtrim(first_name)) AS name_key FROM yearly WHERE first_name IS NOT NULL AND first_name <> ''),
-ids AS (SELECT name_key, CAST(row_number() OVER (ORDER BY name_key) AS INTEGER) AS first_name_id
-        FROM (SELECT DISTINCT name_key FROM named))""", """
-SELECT report_year, first_name_id, name_key, gender, name_count FROM named JOIN ids USING (name_key)"""),
-    "region_fact_lookup": _with(_YEARLY + "," + _LISTED + """,
-ids AS (SELECT name_key, CAST(row_number() OVER (ORDER BY name_key) AS INTEGER) AS first_name_id
-        FROM (SELECT DISTINCT lower(rtrim(first_name)) AS name_key FROM yearly
-              WHERE first_name IS NOT NULL AND first_name <> '')),
-rnamed AS (SELECT DISTINCT * FROM listed WHERE first_name IS NOT NULL AND first_name <> '')""", """
-SELECT birth_year AS report_year, region_code, first_name_id, lower(rtrim(first_name)) AS name_key, gender, name_count
-FROM rnamed JOIN ids ON lower(rtrim(rnamed.first_name)) = ids.name_key"""),
-    "dropped_region_rows": _with(_YEARLY + "," + _LISTED + """,
-keys AS (SELECT DISTINCT lower(rtrim(first_name)) AS name_key FROM yearly WHERE first_name IS NOT NULL AND first_name <> ''),
-rnamed AS (SELECT DISTINCT * FROM listed WHERE first_name IS NOT NULL AND first_name <> '')""", """
-SELECT * FROM rnamed WHERE lower(rtrim(first_name)) NOT IN (SELECT name_key FROM keys)"""),
-    "births_by_year_region_gender": _with(_REGION, """
-SELECT report_year, upper(region_code) AS region_code, upper(gender) AS gender,
-       CAST(sum(least(name_count, 10000000)) AS BIGINT) AS births,
-       make_timestamp(report_year, 1, 1, 0, 0, 0) + INTERVAL 5 MINUTE AS first_birth_ts,
-       make_timestamp(report_year, 1, 1, 0, 0, 0)
-         + to_minutes(CAST(max(least(name_count, 10000000)) * 51 // 10 AS BIGINT)) AS last_birth_ts
-FROM rfact WHERE report_year BETWEEN 1966 AND 2015 AND name_count >= 1 GROUP BY 1, 2, 3"""),
-    "year_spillover_births": _with(_REGION + """,
-spill AS (
-  SELECT *, least(name_count, 10000000) AS births,
-         CAST(epoch(make_timestamp(report_year + 1, 1, 1, 0, 0, 0) - make_timestamp(report_year, 1, 1, 0, 0, 0)) // 60
-              AS BIGINT) AS minutes
-  FROM rfact WHERE report_year BETWEEN 1966 AND 2015 AND name_count >= 1
-)""", """
-SELECT report_year, region_code, first_name_id, name_key, gender, name_count,
-       make_timestamp(report_year, 1, 1, 0, 0, 0) + to_minutes(CAST(births * 51 // 10 AS BIGINT)) AS last_birth_ts,
-       CAST(births - least(births, (minutes * 10 + 50) // 51 - 1) AS BIGINT) AS spilled_births
-FROM spill WHERE births * 51 // 10 >= minutes"""),
-    "build_birth_detail": _with(_DETAIL, f"SELECT {_DETAIL_COLS} FROM pdetail"),
-    "build_birth_detail_by_slices": _with(_DETAIL, f"SELECT {_DETAIL_COLS} FROM pdetail"),
-    "resume_birth_detail_load": _with(_DETAIL, f"SELECT {_DETAIL_COLS} FROM pdetail"),
-    "append_birth_detail_year": _with(_DETAIL, f"SELECT {_DETAIL_COLS} FROM pdetail WHERE source_year = 2000"),
-    "build_partitioned_birth_detail": _with(_DETAIL, f"SELECT {_DETAIL_COLS}, partition_no FROM pdetail"),
-    "assign_birth_ids": _with(_DETAIL, f"""
-SELECT birth_ts, birth_id - (SELECT count(*) FROM pdetail WHERE source_year < 1966) + 1000000 AS birth_id,
-       birth_year, region_code, first_name_id, name_key, gender
-FROM pdetail WHERE source_year BETWEEN 1966 AND 1975"""),
-    "births_per_partition": _with(_DETAIL, """
-SELECT partition_no, count(*) AS rows, min(birth_ts) AS min_birth_ts, max(birth_ts) AS max_birth_ts,
-       min(birth_id) AS min_birth_id, max(birth_id) AS max_birth_id
-FROM pdetail GROUP BY partition_no"""),
-    "births_per_month": _with(_DETAIL, """
-SELECT birth_year, CAST(month(birth_ts) AS INTEGER) AS month, upper(gender) AS gender, count(*) AS births
-FROM pdetail GROUP BY 1, 2, 3"""),
-    "read_detail_time_range": _with(_DETAIL, f"""
-SELECT {_DETAIL_COLS}, partition_no FROM pdetail
-WHERE birth_ts >= TIMESTAMP '1990-06-01 00:00:00' AND birth_ts < TIMESTAMP '1993-01-01 00:00:00'"""),
-    "name_births_in_range": _with(_DETAIL + """,
-top AS (
-  SELECT lower(rtrim(first_name)) AS name_key, sum(name_count) AS total FROM yearly
-  WHERE first_name IS NOT NULL AND first_name <> '' AND name_count IS NOT NULL
-  GROUP BY 1 ORDER BY total DESC, name_key LIMIT 1
-)""", f"""
-SELECT {_DETAIL_COLS}, partition_no FROM pdetail
-WHERE name_key = (SELECT name_key FROM top)
-  AND birth_ts >= TIMESTAMP '2000-01-01 00:00:00' AND birth_ts < TIMESTAMP '2006-01-01 00:00:00'"""),
-    "expand_counts": _with(_LISTED, """
-SELECT region_code, birth_year, first_name, gender, unnest(range(1, least(name_count, 10000000) + 1)) AS n
-FROM listed WHERE birth_year BETWEEN 1966 AND 2015 AND name_count >= 1"""),
-    "detail_regroup_check": _with(_REGION, """
-SELECT upper(region_code) AS region_code, name_key, upper(gender) AS gender,
-       CAST(sum(least(name_count, 10000000)) AS BIGINT) AS expected,
-       CAST(sum(least(name_count, 10000000)) AS BIGINT) AS actual, true AS ok
-FROM rfact WHERE report_year BETWEEN 1966 AND 2015 AND name_count >= 1 GROUP BY 1, 2, 3"""),
-    "partitioned_copy_check": """
-SELECT 'missing' AS side, CAST(NULL AS BIGINT) AS birth_id, CAST(NULL AS TIMESTAMP) AS birth_ts,
-       CAST(NULL AS INTEGER) AS partition_no
-WHERE false""",
-    "check_required_and_widths": _with(_YEARLY + "," + _LISTED + ", rd AS (SELECT DISTINCT * FROM listed)", """
-SELECT 'yearly' AS source, rule, violations FROM (
-  SELECT count(*) FILTER (WHERE first_name IS NULL OR first_name = '') AS "first_name:required",
-         count(*) FILTER (WHERE gender IS NULL OR gender = '') AS "gender:required",
-         count(*) FILTER (WHERE name_count IS NULL) AS "name_count:required",
-         count(*) FILTER (WHERE length(first_name) > 255) AS "first_name:width",
-         count(*) FILTER (WHERE length(gender) > 1) AS "gender:width"
-  FROM yearly) UNPIVOT (violations FOR rule IN (COLUMNS(*)))
-UNION ALL
-SELECT 'region' AS source, rule, violations FROM (
-  SELECT count(*) FILTER (WHERE region_code IS NULL OR region_code = '') AS "region_code:required",
-         count(*) FILTER (WHERE gender IS NULL OR gender = '') AS "gender:required",
-         count(*) FILTER (WHERE birth_year IS NULL) AS "birth_year:required",
-         count(*) FILTER (WHERE first_name IS NULL OR first_name = '') AS "first_name:required",
-         count(*) FILTER (WHERE name_count IS NULL) AS "name_count:required",
-         count(*) FILTER (WHERE length(region_code) > 2) AS "region_code:width",
-         count(*) FILTER (WHERE length(gender) > 1) AS "gender:width",
-         count(*) FILTER (WHERE length(first_name) > 15) AS "first_name:width"
-  FROM rd) UNPIVOT (violations FOR rule IN (COLUMNS(*)))"""),
-    "check_unique_keys": _with(_YEARLY + "," + _LISTED + ", rd AS (SELECT DISTINCT * FROM listed)", """
-SELECT 'yearly' AS source, CAST(NULL AS VARCHAR) AS region_code, report_year, lower(rtrim(first_name)) AS name_key,
-       upper(gender) AS gender, count(*) AS rows
-FROM yearly WHERE first_name IS NOT NULL AND gender IS NOT NULL GROUP BY 3, 4, 5 HAVING count(*) > 1
-UNION ALL
-SELECT 'region', upper(region_code), birth_year, lower(rtrim(first_name)), upper(gender), count(*)
-FROM rd WHERE region_code IS NOT NULL AND birth_year IS NOT NULL AND first_name IS NOT NULL AND gender IS NOT NULL
-GROUP BY 2, 3, 4, 5 HAVING count(*) > 1"""),
-    "check_birth_year_range": _with(_LISTED, "SELECT * FROM listed WHERE birth_year < 1880 OR birth_year > 2018"),
-    "check_region_file_codes": _with(_LISTED, """
-SELECT * FROM listed WHERE region_code IS NULL OR region_code <> substr(file_name, 1, length(file_name) - 4)"""),
-    "quarantine_summary": _with(_REGION + """,
-qy AS (
-  SELECT 'yearly' AS source, file_name, 'required' AS rule FROM yflag WHERE bad_required
-  UNION ALL SELECT 'yearly', file_name, 'width' FROM yflag WHERE bad_width
-  UNION ALL SELECT 'yearly', f.file_name, 'duplicate_key' FROM yflag f JOIN ydup d
-    ON d.report_year = f.report_year AND d.name_key = f.name_key AND d.gender_key = f.gender_key
-    WHERE NOT f.bad_required AND NOT f.bad_width
-),
-qr AS (
-  SELECT 'region' AS source, file_name, 'required' AS rule FROM rflag2 WHERE bad_required
-  UNION ALL SELECT 'region', file_name, 'width' FROM rflag2 WHERE bad_width
-  UNION ALL SELECT 'region', f.file_name, 'duplicate_key' FROM rflag2 f JOIN rdup d
-    ON d.region_key = f.region_key AND d.birth_year = f.birth_year AND d.name_key = f.name_key
-       AND d.gender_key = f.gender_key
-    WHERE NOT f.bad_required AND NOT f.bad_width
-)""", """
-SELECT source, file_name, rule, count(*) AS rows FROM (SELECT * FROM qy UNION ALL SELECT * FROM qr) GROUP BY ALL"""),
-    "name_spelling_variants": _with(_LISTED, """
-SELECT lower(rtrim(first_name)) AS name_key, count(DISTINCT first_name) AS spellings, count(*) AS rows
-FROM (
-  SELECT first_name FROM yearly_counts WHERE regexp_full_match(file_name, 'yob[0-9]{4}\\.txt')
-    AND CAST(substr(file_name, 4, 4) AS INTEGER) BETWEEN 1880 AND 2017
-  UNION ALL SELECT first_name FROM listed)
-WHERE first_name IS NOT NULL AND first_name <> ''
-GROUP BY 1 HAVING count(DISTINCT first_name) > 1"""),
-    "check_name_foreign_key": _with(_REGION + """,
-gone AS (SELECT first_name_id FROM dim ORDER BY total_name_count DESC, name_key LIMIT 1)""", """
-SELECT 'name_by_year' AS fact, report_year, CAST(NULL AS VARCHAR) AS region_code, name_key, gender, name_count
-FROM nfact WHERE first_name_id IN (SELECT first_name_id FROM gone)
-UNION ALL
-SELECT 'name_by_year_state', report_year, region_code, name_key, gender, name_count
-FROM rfact WHERE first_name_id IN (SELECT first_name_id FROM gone)"""),
-    "name_popularity_change": _with(_NATIONAL + """,
-n AS (SELECT name_key, upper(gender) AS gender, report_year, name_count FROM nfact)""", """
-SELECT a.name_key, a.gender, a.report_year, a.name_count, b.name_count AS prev_count,
-       a.name_count - b.name_count AS change
-FROM n a LEFT JOIN n b ON a.name_key = b.name_key AND a.gender = b.gender AND b.report_year = a.report_year - 1"""),
-    "name_rank_by_year": _with(_NATIONAL, """
-SELECT report_year, upper(gender) AS gender, name_key, name_count,
-       CAST(rank() OVER (PARTITION BY report_year, upper(gender) ORDER BY name_count DESC) AS INTEGER) AS rank,
-       name_count / sum(name_count) OVER (PARTITION BY report_year, upper(gender)) AS share
-FROM nfact"""),
-    "top_names_per_year": _with(_NATIONAL, """
-SELECT * FROM (
-  SELECT report_year, upper(gender) AS gender, name_key, name_count,
-         CAST(row_number() OVER (PARTITION BY report_year, upper(gender) ORDER BY name_count DESC, name_key)
-              AS INTEGER) AS rank
-  FROM nfact) WHERE rank <= 10"""),
-    "name_peak_year": _with(_NATIONAL, """
-SELECT name_key, upper(gender) AS gender,
-       CAST(arg_max(report_year, CAST(name_count AS BIGINT) * 10000 - report_year) AS INTEGER) AS peak_year,
-       max(name_count) AS peak_count, CAST(count(*) AS INTEGER) AS years
-FROM nfact GROUP BY 1, 2"""),
-    "unisex_names": _with(_NATIONAL, """
-SELECT name_key, female_total, male_total,
-       least(female_total, male_total) / (female_total + male_total) AS minority_share
-FROM (SELECT name_key,
-             CAST(sum(name_count) FILTER (WHERE upper(gender) = 'F') AS BIGINT) AS female_total,
-             CAST(sum(name_count) FILTER (WHERE upper(gender) = 'M') AS BIGINT) AS male_total
-      FROM nfact WHERE name_count > 0 GROUP BY name_key)
-WHERE female_total IS NOT NULL AND male_total IS NOT NULL"""),
-    "new_names_per_year": _with(_NATIONAL, """
-SELECT d.first_report_year AS report_year, count(DISTINCT d.first_name_id) AS new_names,
-       CAST(coalesce(sum(f.name_count), 0) AS BIGINT) AS first_year_births
-FROM dim d LEFT JOIN nfact f ON f.first_name_id = d.first_name_id AND f.report_year = d.first_report_year
-GROUP BY 1"""),
-    "name_length_by_year": _with(_NATIONAL, """
-SELECT f.report_year, upper(f.gender) AS gender,
-       sum(d.name_length * f.name_count) / sum(f.name_count) AS avg_length,
-       CAST(sum(f.name_count) AS BIGINT) AS births
-FROM nfact f JOIN dim d USING (first_name_id) WHERE f.name_count > 0 GROUP BY 1, 2"""),
-    "region_top_name_per_year": _with(_REGION, """
-SELECT region_code, report_year, gender, name_key, name_count FROM (
-  SELECT upper(region_code) AS region_code, report_year, upper(gender) AS gender, name_key, name_count,
-         row_number() OVER (PARTITION BY upper(region_code), report_year, upper(gender)
-                            ORDER BY name_count DESC, name_key) AS rn
-  FROM rfact) WHERE rn = 1"""),
-    "region_name_share": _with(_REGION, """
-SELECT report_year, name_key, upper(gender) AS gender, upper(region_code) AS region_code, name_count,
-       name_count / sum(name_count) OVER (PARTITION BY report_year, name_key, upper(gender)) AS share
-FROM rfact WHERE name_count > 0"""),
-    "births_per_region_year": _with(_REGION, """
-SELECT upper(f.region_code) AS region_code, f.report_year, c.region_name, CAST(sum(f.name_count) AS BIGINT) AS births,
-       count(DISTINCT f.name_key) AS names
-FROM rfact f LEFT JOIN region_codes c ON upper(f.region_code) = upper(c.region_code)
-GROUP BY 1, 2, 3"""),
-    "national_region_reconciliation": _with(_REGION + """,
-n AS (SELECT report_year, name_key, upper(gender) AS gender, name_count AS national_count FROM nfact),
-r AS (SELECT report_year, name_key, upper(gender) AS gender, CAST(sum(name_count) AS BIGINT) AS region_total
-      FROM rfact GROUP BY 1, 2, 3)""", """
-SELECT report_year, name_key, gender, national_count, region_total,
-       CAST(national_count AS BIGINT) - region_total AS difference,
-       coalesce(region_total > national_count, false) AS over
-FROM n FULL JOIN r USING (report_year, name_key, gender)"""),
-    "region_gender_year_grid": _with(_REGION, """
-SELECT c.region_code, g.gender, y.report_year, CAST(coalesce(sum(f.name_count), 0) AS BIGINT) AS births
-FROM region_codes c CROSS JOIN (VALUES ('F'), ('M')) g(gender)
-     CROSS JOIN (SELECT CAST(range AS INTEGER) AS report_year FROM range(1910, 2019)) y
-LEFT JOIN rfact f ON upper(f.region_code) = upper(c.region_code) AND upper(f.gender) = g.gender
-     AND f.report_year = y.report_year
-GROUP BY 1, 2, 3"""),
-    "exact_repeat_rows": """
-SELECT source, file_name, region_code, gender, birth_year, first_name, name_count, received_at, count(*) AS copies
-FROM (
-  SELECT 'yearly_counts' AS source, file_name, CAST(NULL AS VARCHAR) AS region_code, gender,
-         CAST(NULL AS INTEGER) AS birth_year, first_name, name_count, received_at FROM yearly_counts
-  UNION ALL
-  SELECT 'region_counts', file_name, region_code, gender, birth_year, first_name, name_count, received_at
-  FROM region_counts)
-GROUP BY ALL HAVING count(*) > 1""",
-    "latest_row_per_key": _with(_LISTED + """,
-d AS (SELECT DISTINCT * FROM listed WHERE region_code IS NOT NULL AND birth_year IS NOT NULL AND gender IS NOT NULL
-        AND first_name IS NOT NULL AND first_name <> ''),
-k AS (SELECT *, max(received_at) OVER w AS latest
-      FROM d WINDOW w AS (PARTITION BY upper(region_code), birth_year, lower(rtrim(first_name)), upper(gender)))""", """
-SELECT file_name, region_code, gender, birth_year, first_name, name_count, received_at FROM (
-  SELECT *, count(*) OVER (PARTITION BY upper(region_code), birth_year, lower(rtrim(first_name)), upper(gender),
-                                        received_at) AS at_latest
-  FROM k WHERE received_at = latest) WHERE at_latest = 1"""),
-    "file_arrival_summary": """
-SELECT source, file_name, count(*) AS rows, count(DISTINCT row_text) AS distinct_rows,
-       min(received_at) AS first_received_at, max(received_at) AS last_received_at
-FROM (
-  SELECT 'yearly_counts' AS source, file_name, received_at,
-         concat_ws('|', coalesce(first_name, '<null>'), coalesce(gender, '<null>'),
-                   coalesce(CAST(name_count AS VARCHAR), '<null>'), CAST(received_at AS VARCHAR)) AS row_text
-  FROM yearly_counts
-  UNION ALL
-  SELECT 'region_counts', file_name, received_at,
-         concat_ws('|', coalesce(region_code, '<null>'), coalesce(gender, '<null>'),
-                   coalesce(CAST(birth_year AS VARCHAR), '<null>'), coalesce(first_name, '<null>'),
-                   coalesce(CAST(name_count AS VARCHAR), '<null>'), CAST(received_at AS VARCHAR))
-  FROM region_counts)
-GROUP BY 1, 2""",
-    "late_arrivals": """
-WITH a AS (
-  SELECT 'yearly_counts' AS source, file_name, first_name, name_count, received_at FROM yearly_counts
-  UNION ALL SELECT 'region_counts', file_name, first_name, name_count, received_at FROM region_counts
-),
-o AS (SELECT source, file_name, received_at,
-             row_number() OVER (PARTITION BY source, file_name ORDER BY received_at) AS pos,
-             count(*) OVER (PARTITION BY source, file_name) AS n FROM a),
-m AS (SELECT source, file_name, received_at AS median FROM o WHERE pos = (n + 1) // 2)
-SELECT a.source, a.file_name, a.first_name, a.name_count, a.received_at,
-       CAST(date_sub('day', m.median, a.received_at) AS INTEGER) AS days_late
-FROM a JOIN m USING (source, file_name) WHERE a.received_at > m.median + INTERVAL 7 DAY""",
-    "year_coverage_report": _with(_REGION, """
-SELECT 'name_by_year' AS table_name, min(report_year) AS first_year, max(report_year) AS last_year,
-       'name_by_year has data from ' || min(report_year) || ' to ' || max(report_year) AS message FROM nfact
-UNION ALL
-SELECT 'name_by_year_state', min(report_year), max(report_year),
-       'name_by_year_state has data from ' || min(report_year) || ' to ' || max(report_year) FROM rfact"""),
-    "rebuild_warehouse": _with(_DETAIL, """
-SELECT 'first_name' AS table_name, count(*) AS row_count FROM dim
-UNION ALL SELECT 'name_by_year', count(*) FROM nfact
-UNION ALL SELECT 'region', count(*) FROM region_codes
-UNION ALL SELECT 'name_by_year_state', count(*) FROM rfact
-UNION ALL SELECT 'birth_detail', count(*) FROM pdetail
-UNION ALL SELECT 'birth_detail_pt', count(*) FROM pdetail"""),
-}
-
-# Latest distinct row per key; keys whose latest time is shared by distinct rows drop out.
-_LATEST = """
-latest AS (
-  SELECT * FROM (
-    SELECT *, count(*) OVER (PARTITION BY {key}, received_at) AS at_time,
-              max(received_at) OVER (PARTITION BY {key}) AS newest
-    FROM cand)
-  WHERE received_at = newest AND at_time = 1
-)"""
-
-_REGION_KEY = "upper(region_code), birth_year, lower(rtrim(first_name)), upper(gender)"
-
-ORACLE_SQL.update({
-    "stream_region_counts_upsert": _with(_NATIONAL + "," + _LISTED + """,
-cand AS (
-  SELECT DISTINCT * FROM listed
-  WHERE NOT (region_code IS NULL OR region_code = '' OR gender IS NULL OR gender = '' OR birth_year IS NULL
-             OR first_name IS NULL OR first_name = '' OR name_count IS NULL)
-    AND NOT (coalesce(length(region_code) > 2, false) OR coalesce(length(gender) > 1, false)
-             OR coalesce(length(first_name) > 15, false))
-),""" + _LATEST.format(key=_REGION_KEY), """
-SELECT upper(region_code) AS region_code, birth_year AS report_year, lower(rtrim(first_name)) AS name_key,
-       upper(gender) AS gender, name_count, received_at
-FROM latest WHERE lower(rtrim(first_name)) IN (SELECT name_key FROM dim)"""),
-    "stream_yearly_counts_upsert": _with(r"""
-cand AS (
-  SELECT DISTINCT file_name, first_name, gender, name_count, received_at,
-         CAST(substr(file_name, 4, 4) AS INTEGER) AS report_year
-  FROM yearly_counts
-  WHERE regexp_full_match(file_name, 'yob[0-9]{4}\.txt')
-    AND NOT (first_name IS NULL OR first_name = '' OR gender IS NULL OR gender = '' OR name_count IS NULL)
-    AND NOT (coalesce(length(first_name) > 255, false) OR coalesce(length(gender) > 1, false))
-),""" + _LATEST.format(key="report_year, lower(rtrim(first_name)), upper(gender)"), """
-SELECT report_year, lower(rtrim(first_name)) AS name_key, upper(gender) AS gender, name_count, received_at
-FROM latest"""),
-    "stream_births_per_year": _with(_LISTED + """,
-cand AS (
-  SELECT DISTINCT * FROM listed
-  WHERE region_code IS NOT NULL AND birth_year IS NOT NULL AND gender IS NOT NULL AND first_name IS NOT NULL
-    AND first_name <> '' AND name_count > 0 AND upper(gender) IN ('F', 'M')
-),""" + _LATEST.format(key=_REGION_KEY), """
-SELECT birth_year AS report_year, upper(gender) AS gender, CAST(sum(name_count) AS BIGINT) AS births
-FROM latest GROUP BY 1, 2"""),
-    "stream_file_arrival_audit": """
-SELECT 'yearly_counts' AS source, file_name, date_trunc('hour', received_at) AS hour, count(*) AS rows
-FROM yearly_counts GROUP BY 1, 2, 3
-UNION ALL
-SELECT 'region_counts', file_name, date_trunc('hour', received_at), count(*) FROM region_counts GROUP BY 1, 2, 3""",
-})
+ORACLE_SQL: dict[str, str] = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}

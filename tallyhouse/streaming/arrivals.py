@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.upserts import run_to_end
 
 AUDIT_TABLE = "file_arrival_hours"
 
@@ -42,5 +41,3 @@ def current_arrivals(wh: Warehouse) -> DataFrame:
     return (table.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
             .select("source", "file_name", "hour", "rows"))
 
-
-__all__ = ["current_arrivals", "hourly_counts", "run_arrival_audit", "run_to_end"]

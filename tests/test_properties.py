@@ -6,7 +6,6 @@ import io
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyhouse.plans import detail as plan
 

@@ -1,6 +1,5 @@
 """Jobs whose output is partly open: audit log, size report, new-year merge."""
 
-from pyspark.sql import functions as F
 
 from tallyhouse.jobs import admin, loads
 from tallyhouse.jobs.oracles import ORACLE_SQL
