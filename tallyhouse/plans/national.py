@@ -78,7 +78,12 @@ def load_national_warehouse(
     if missing:
         raise MissingSourceFile(f"{len(missing)} national file(s) missing, e.g. yob{missing[0]}.txt")
 
-    flagged = validate_national(national_rows(landing, first_year, last_year)).persist(StorageLevel.MEMORY_AND_DISK)
+    # The distinct rows feed both the row flags and the duplicate-key count;
+    # caching them keeps that to one shuffle of the delivery.
+    rows = national_rows(landing, first_year, last_year).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = validate_national(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged.count()
+    rows.unpersist()
     try:
         good = flagged.where(F.size("rules") == 0)
         quarantine = warehouse.replace(NATIONAL_QUARANTINE_TABLE,

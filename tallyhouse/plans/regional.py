@@ -76,7 +76,12 @@ def load_region_warehouse(warehouse: Warehouse, landing: DataFrame, lookup: Data
     units = region_file_units(landing, checked)
     stored_lookup = warehouse.replace(LOOKUP_TABLE, checked)
 
-    flagged = validate_region(region_rows(landing, stored_lookup)).persist(StorageLevel.MEMORY_AND_DISK)
+    # One shuffle of the delivery: the distinct rows are cached for the row
+    # flags and the duplicate-key count.
+    rows = region_rows(landing, stored_lookup).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = validate_region(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged.count()
+    rows.unpersist()
     try:
         good = flagged.where(F.size("rules") == 0)
         quarantine = warehouse.replace(REGION_QUARANTINE_TABLE,
