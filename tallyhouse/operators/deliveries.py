@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.timeline import ntz_micros
 from tallyhouse.operators.numbering import global_row_number
 
 
@@ -39,17 +40,12 @@ def latest_per_key(rows: DataFrame, key: list, time_col: str = "received_at") ->
     # max over (time, row): the latest time, largest row among those.
     hi = F.max(F.struct(t.alias("_t"), *[F.col(f) for f in fields]))
     # min over (-time, row): the latest time, smallest row among those.
-    lo = F.min(F.struct((-_micros(t)).alias("_t"), *[F.col(f) for f in fields]))
+    lo = F.min(F.struct((-ntz_micros(t)).alias("_t"), *[F.col(f) for f in fields]))
     agg = keyed.groupBy(*[f"_k{i}" for i in range(len(key_cols))]).agg(hi.alias("_hi"), lo.alias("_lo"))
     single = agg.where(_same("_hi", "_lo", fields))
     return single.select(*[F.col(f"_hi.{f}").alias(f) for f in fields])
 
 
-def _micros(ts):
-    from tallyhouse.functions.timeline import ntz_micros
-    return ntz_micros(ts)
-
-
 def file_arrivals(df: DataFrame, source: str) -> DataFrame:
     """Per file: rows, distinct rows and first and last arrival time."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
