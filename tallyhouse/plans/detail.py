@@ -46,6 +46,8 @@ ROWS_PER_TASK = 2_000_000
 LEVEL_BROADCAST_ROWS = 4_000_000
 DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
                  "first_name_id int, name_key string, gender string, source_year int")
+PARTITIONED_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
+                      "first_name_id int, name_key string, gender string, partition_no int")
 
 
 class YearAlreadyLoaded(RuntimeError):
@@ -351,7 +353,7 @@ def build_partitioned_birth_detail(warehouse: Warehouse, detail: DataFrame,
 
 
 def read_partitioned(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(PARTITIONED_TABLE).select(*DETAIL_COLUMNS, "partition_no")
+    return warehouse.read(PARTITIONED_TABLE, PARTITIONED_SCHEMA).select(*DETAIL_COLUMNS, "partition_no")
 
 
 def read_detail_time_range(table: DataFrame, lo: dt.datetime, hi: dt.datetime,

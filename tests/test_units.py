@@ -222,3 +222,13 @@ def test_host_collation_ids_are_dense_in_case_insensitive_order(spark):
     dim = spark.createDataFrame([(n.lower(), n) for n in names], "name_key string, first_name string")
     got = [r.first_name for r in sorted(host_collation_ids(dim).collect(), key=lambda r: r.first_name_id)]
     assert got == sorted(names, key=str.lower)
+
+
+def test_empty_range_gives_empty_tables(spark):
+    wh = fresh_warehouse(spark)
+    fact = spark.createDataFrame([(1950, "AA", 1, "n1", "F", 5), (1966, "AA", 1, "n1", "F", 0)],
+                                 "report_year int, region_code string, first_name_id int, name_key string, "
+                                 "gender string, name_count int")
+    detail = plan.build_birth_detail(wh, fact, 1966, 1967)
+    assert detail.count() == 0
+    assert plan.build_partitioned_birth_detail(wh, detail).count() == 0
