@@ -34,9 +34,14 @@ def audit_rows(units: DataFrame, start_id: int, version: str = AUDIT_VERSION) ->
     )
 
 
-def record(warehouse: Warehouse, units: DataFrame, version: str = AUDIT_VERSION) -> DataFrame:
-    """Append one audit row per unit, numbered after the existing rows."""
-    rows = audit_rows(units, next_log_id(warehouse), version)
+def record(warehouse: Warehouse, units: DataFrame, version: str = AUDIT_VERSION,
+           start_id: int | None = None) -> DataFrame:
+    """Append one audit row per unit, numbered after the existing rows.
+
+    A caller appending repeatedly may pass the next ``start_id`` it knows
+    instead of having the table's largest id read again.
+    """
+    rows = audit_rows(units, next_log_id(warehouse) if start_id is None else start_id, version)
     warehouse.append(AUDIT_TABLE, rows)
     return rows
 

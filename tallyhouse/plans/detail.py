@@ -61,12 +61,20 @@ def detail_source_rows(fact: DataFrame, first_year: int, last_year: int) -> Data
                     "name_key", "gender", "name_count"))
 
 
+def source_year_stats(fact: DataFrame, first_year: int, last_year: int,
+                      cap: int = EXPANSION_CAP) -> dict[int, tuple[int, int]]:
+    """Per source year: births it will hold and its largest capped count
+    (the number of levels of its level table), from the counts alone."""
+    births = capped_count("name_count", cap)
+    rows = (detail_source_rows(fact, first_year, last_year).groupBy(SOURCE_YEAR)
+            .agg(F.sum(births).alias("births"), F.max(births).alias("top")).collect())
+    return {int(r[SOURCE_YEAR]): (int(r["births"]), int(r["top"])) for r in rows}
+
+
 def births_per_source_year(fact: DataFrame, first_year: int, last_year: int,
                            cap: int = EXPANSION_CAP) -> dict[int, int]:
     """Detail rows each source year will hold, computed from the counts alone."""
-    rows = (detail_source_rows(fact, first_year, last_year).groupBy(SOURCE_YEAR)
-            .agg(F.sum(capped_count("name_count", cap)).alias("births")).collect())
-    return {int(r[SOURCE_YEAR]): int(r["births"]) for r in rows}
+    return {y: b for y, (b, _) in source_year_stats(fact, first_year, last_year, cap).items()}
 
 
 def _parallelism(df: DataFrame, births: int) -> int:
@@ -145,7 +153,7 @@ def check_numbering(ranked: DataFrame, levels: DataFrame) -> None:
 
 
 def births_from_ranks(ranked: DataFrame, levels: DataFrame, bases: dict[int, int], num_partitions: int,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS, level_count: int | None = None) -> DataFrame:
     """One row per birth with its computed id.
 
     Each count row is cut into chunks of levels; the chunks (count-row
@@ -154,7 +162,8 @@ def births_from_ranks(ranked: DataFrame, levels: DataFrame, bases: dict[int, int
     its level in the level table -- broadcast when its size is proven
     small -- and its id is base + S(n) + rank.
     """
-    level_count = levels.count()
+    if level_count is None:
+        level_count = levels.count()
     lookup = F.broadcast(levels) if level_count <= LEVEL_BROADCAST_ROWS else levels
     last_chunk = F.floor((F.col("births") - 1) / F.lit(chunk_rows)).cast("long")
     chunks = (ranked.select(SOURCE_YEAR, "rank", "births", "region_code", "first_name_id", "name_key", "gender")
@@ -182,12 +191,14 @@ def numbered_births(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_y
 
 
 def _numbered_detail(fact: DataFrame, first_year: int, last_year: int, cap: int, start: int,
-                     per_year: dict[int, int], num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     per_year: dict[int, int], num_partitions: int | None = None,
+                     level_count: int | None = None) -> tuple[DataFrame, DataFrame]:
     parts = num_partitions or _parallelism(fact, sum(per_year.values()))
     ranked, cached = ranked_sources(fact, first_year, last_year, cap)
     levels = level_table(ranked)
     check_numbering(ranked, levels)
-    return births_from_ranks(ranked, levels, year_bases(per_year, start), parts), cached
+    births = births_from_ranks(ranked, levels, year_bases(per_year, start), parts, level_count=level_count)
+    return births, cached
 
 
 def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame], mode: str,
@@ -207,10 +218,14 @@ def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame]
         cached.unpersist()
 
 
-def _audit_years(warehouse: Warehouse, per_year: dict[int, int], years: list[int]) -> None:
+def _audit_years(warehouse: Warehouse, per_year: dict[int, int], years: list[int],
+                 start_id: int | None = None) -> int | None:
+    """Audit one row per source year; returns the next log id when ``start_id`` is given."""
     units = [(f"birth_detail_{y}", y, per_year.get(y, 0)) for y in years]
     if units:
-        audit.record(warehouse, warehouse.spark.createDataFrame(units, "unit string, unit_order int, row_count long"))
+        audit.record(warehouse, warehouse.spark.createDataFrame(units, "unit string, unit_order int, row_count long"),
+                     start_id=start_id)
+    return None if start_id is None else start_id + len(units)
 
 
 def read_detail(warehouse: Warehouse) -> DataFrame:
@@ -220,8 +235,10 @@ def read_detail(warehouse: Warehouse) -> DataFrame:
 def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
                        last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP) -> DataFrame:
     """Replace ``birth_detail`` with the births of ``[first_year, last_year]``."""
-    per_year = births_per_source_year(fact, first_year, last_year, cap)
-    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year)
+    stats = source_year_stats(fact, first_year, last_year, cap)
+    per_year = {y: b for y, (b, _) in stats.items()}
+    levels = sum(top for _, top in stats.values())
+    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year, level_count=levels)
     _store(warehouse, numbered, "replace", sum(per_year.values()))
     _audit_years(warehouse, per_year, sorted(per_year))
     return read_detail(warehouse)
@@ -278,18 +295,20 @@ def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_ye
     next year.  Births per year and the loaded years are read once; the
     next id is carried from slice to slice.
     """
-    per_year = births_per_source_year(fact, first_year, last_year, cap)
+    stats = source_year_stats(fact, first_year, last_year, cap)
+    per_year = {y: b for y, (b, _) in stats.items()}
     loaded = loaded_years(warehouse)
     next_id = _max_id(warehouse) + 1
+    next_log = audit.next_log_id(warehouse)
     for year in range(first_year, last_year + 1):
         if year in loaded:
             continue
-        births = per_year.get(year, 0)
+        births, top = stats.get(year, (0, 0))
         if births:
-            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births})
+            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births}, level_count=top)
             _store(warehouse, numbered, "append", births)
             next_id += births
-        _audit_years(warehouse, per_year, [year])
+        next_log = _audit_years(warehouse, per_year, [year], start_id=next_log)
     if not warehouse.exists(DETAIL_TABLE):
         reset_birth_detail(warehouse)
     return read_detail(warehouse)
