@@ -7,10 +7,10 @@ counts and digests instead of texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embeddings, mixing, packing, repeated_passages, simhash, toxicity, warc
+from tallyhouse.llm import embeddings, mixing, packing, quality, repeated_passages, secrets, simhash, toxicity, warc
 from tallyhouse.llm.storage import shared_folder
 
 
@@ -36,16 +36,30 @@ def archive_and_read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, radius=4)
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def judge_documents_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line counts of each document, and whether it is kept once bad lines are gone."""
+    return quality.clean_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def held_out() -> Column:
+    """Whether a document's labels are kept for measuring and never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def score_documents_for_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, by a model that has not seen a third of the labels."""
-    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    docs = _table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
 def pack_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +78,19 @@ def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix with a target for each source."""
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def locate_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets each document has, and where; the digest covers those of the fixed patterns."""
+    docs = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.fit_tagger_on(docs)).select("doc_id", "secrets")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))

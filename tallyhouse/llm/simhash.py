@@ -46,7 +46,8 @@ def _fingerprinter(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def fingerprints(batches):
         for batch in batches:
             values = [fingerprint(text, shingle) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(values, pa.int64())],
+                                             ["doc_id", "text_hash", "fingerprint"])
 
     return fingerprints
 
@@ -134,13 +135,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, crowd: i
     close pair meets at least once.  Buckets of more than `crowd` different
     fingerprints are split over all tasks.
 
-    Returns ``doc_id``, ``fingerprint`` (signed 64-bit integer) and
-    ``component_id``, the smallest id that links lead to.
+    Returns ``doc_id``, ``fingerprint`` (signed 64-bit integer),
+    ``component_id`` (the smallest id that links lead to), ``group`` (the
+    smallest fingerprint they lead to) and ``text_hash``.
     """
     if radius % 2:
         raise ValueError("radius must be even")
-    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                    .mapInArrow(_fingerprinter(shingle), "doc_id long, fingerprint long"), "fingerprints")
+    prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                                F.xxhash64("text").alias("text_hash"))
+                    .mapInArrow(_fingerprinter(shingle), "doc_id long, text_hash long, fingerprint long"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc")), "distinct-fingerprints")
     keys = distinct.select("fingerprint", _masked(F.col("fingerprint"), covering_masks(radius)))
     buckets = stored(keys.groupBy("mask", "key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"),
@@ -154,5 +157,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, crowd: i
     grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
     names = grouped.groupBy("component").agg(F.min("doc").alias("component_id"))
-    named = grouped.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(names, "component").select("fingerprint", "component_id", F.col("component").alias("group"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "group", "text_hash")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of `docs` that stand for their group in `near_duplicates`: those with the smallest id.
+
+    Of rows that share id and text, one stays.  Rows without an id stand for
+    groups that have no other.
+    """
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("best")
+    kept = near_duplicates(docs, shingle, radius).groupBy("group").agg(best).select(
+        F.col("best.doc_id").alias("kept_id"), F.col("best.text_hash").alias("kept_hash"))
+    hashed = docs.withColumn("kept_hash", F.xxhash64("text"))
+    matches = hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed["kept_hash"] == kept["kept_hash"])
+    return hashed.join(kept, matches, "left_semi").dropDuplicates(["doc_id", "kept_hash"]).select(*docs.columns)
