@@ -115,6 +115,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         "of_source string, source_size long, target double")
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
+        # In a fixed order, so that of several fitting choices each run makes the same.
+        group = group.sort_values("length")
         size, target = int(group.source_size.iloc[0]), float(group.target.iloc[0])
         rounds = int(target // size) if size else 0
         extra = fit_lengths(group.length.to_numpy(), group.documents.to_numpy(), round(target - rounds * size))

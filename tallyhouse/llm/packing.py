@@ -179,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     packed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                     .mapInArrow(_packer(path, capacity, end_id), PIECE), "packed")
     filled = packed.where("sequence_id is not null")
-    rest, tasks, level = packed.where("sequence_id is null"), packed.rdd.getNumPartitions(), 0
+    rest, tasks, level = packed.where("sequence_id is null"), max(1, packed.rdd.getNumPartitions()), 0
     while level == 0 or tasks > 1:
         level, tasks = level + 1, -(-tasks // MERGED_TASKS)
         merged = stored(rest.repartition(tasks).mapInArrow(_merger(capacity, level, tasks == 1), PIECE), "merged")
