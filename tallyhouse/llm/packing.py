@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.storage import stored
+from tallyhouse.llm.storage import stored, use_small_batches
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -175,6 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     it), ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit
     integers), ``sequence_id`` and ``offset`` in that sequence.
     """
+    use_small_batches(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                     .mapInArrow(_packer(path, capacity, end_id), PIECE), "packed")

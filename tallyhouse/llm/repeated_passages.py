@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import stored
+from tallyhouse.llm.storage import stored, use_small_batches
 from tallyhouse.llm.suffixes import common_prefixes, suffix_array
 
 SEED_BYTES = 32
@@ -196,6 +196,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, crowd: int = 20
     """
     if length < SEED_BYTES + 8:
         raise ValueError(f"length must be at least {SEED_BYTES + 8}")
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"), F.xxhash64("text").alias("text_hash"),
                         "text", F.col("doc_id").cast("long").alias("doc_id"))
     segments = stored(keyed.where(F.octet_length("text") >= length).select("doc", "text_hash", "text").mapInArrow(

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.storage import use_small_batches
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -19,7 +21,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "tagged")
 NAMED = re.compile(r"passw|pwd|secret|token|api.?key|bearer|authorization|credential|private", re.I)
 BEGIN, INSIDE, OUTSIDE = range(3)
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -206,6 +208,12 @@ def fit_tagger_on(docs: DataFrame, fit_rows: int = 400) -> SecretTagger:
     return fit_tagger([r.part for r in sample.collect()])
 
 
+def all_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, int]]:
+    """Spans of the patterns, and those of the tagger that touch none of them."""
+    found = pattern_spans(text)
+    return sorted(found + [s for s in tagger.spans(text) if not any(s[0] < end and start < s[2] for start, _, end in found)])
+
+
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """Add ``secrets``, the spans found in each whole ``text``, in place of a column of that name.
 
@@ -216,30 +224,26 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """
     @F.pandas_udf(SPAN)
     def spans(texts: pd.Series) -> pd.Series:
-        def of(text):
-            found = pattern_spans(text)
-            added = [s for s in tagger.spans(text) if not any(s[0] < end and start < s[2] for start, _, end in found)]
-            return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(found + added)]
-
-        return texts.map(of)
+        return texts.map(lambda text: [{"kind": KINDS[kind], "start": start, "end": end}
+                                       for start, kind, end in all_spans(text, tagger)])
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("secrets", spans(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, mark: str = "[secret]") -> DataFrame:
     """The columns of `docs`, with every secret in ``text`` replaced by `mark`; other texts stay as they are."""
     @F.pandas_udf("string")
-    def redacted(texts: pd.Series, secrets: pd.Series) -> pd.Series:
-        def of(text, spans):
+    def redacted(texts: pd.Series) -> pd.Series:
+        def of(text):
             parts, at = [], 0
-            for span in spans:
-                if span["start"] >= at:
-                    parts += [text[at:span["start"]], mark]
-                at = max(at, span["end"])
-            return "".join([*parts, text[at:]])
+            for start, _, end in all_spans(text or "", tagger):
+                if start >= at:
+                    parts += [text[at:start], mark]
+                at = max(at, end)
+            return "".join([*parts, text[at:]]) if parts else text
 
-        return pd.Series([of(t, s) for t, s in zip(texts, secrets)])
+        return texts.map(of)
 
-    found = find_secrets(docs, tagger)
-    text = F.when(F.size("secrets") > 0, redacted(F.coalesce("text", F.lit("")), "secrets")).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    use_small_batches(docs.sparkSession)
+    return docs.withColumn("text", redacted(F.col("text").cast("string")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components, smallest_reachable
-from tallyhouse.llm.storage import stored
+from tallyhouse.llm.storage import stored, use_small_batches
 
 BITS = 64
 #: Hashes whose bits are counted at once.
@@ -141,6 +141,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, crowd: i
     """
     if radius % 2:
         raise ValueError("radius must be even")
+    use_small_batches(docs.sparkSession)
     prints = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                                 F.xxhash64("text").alias("text_hash"))
                     .mapInArrow(_fingerprinter(shingle), "doc_id long, text_hash long, fingerprint long"), "fingerprints")

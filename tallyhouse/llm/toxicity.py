@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import stored
+from tallyhouse.llm.storage import stored, use_small_batches
 
 #: Words that name groups of people; words of one row stand in for each other.
 IDENTITY_TERMS = (
@@ -107,6 +107,7 @@ def fit_toxicity(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_
     of its score are penalised.  Without rows of both labels, every text gets
     the share of toxic rows, or zero.
     """
+    use_small_batches(labelled.sparkSession)
     order = F.xxhash64("doc_id", "text")
     sample = stored(labelled.where(F.col("toxic").isin(0, 1)).orderBy(order).limit(fit_rows)
                     .select(F.col("toxic").cast("int").alias("toxic"), "text").repartition(16), "toxicity-sample")
@@ -131,6 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of a text without any known word.
     """
+    use_small_batches(docs.sparkSession)
     @F.pandas_udf("double")
     def score(texts):
         return texts.map(model.score)
