@@ -87,8 +87,19 @@ def partition_no_of(value: dt.datetime, boundaries: list[dt.datetime] | None = N
 def ntz_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone.
 
-    Pure calendar arithmetic: no session time zone is involved, so the
-    mapping is strictly increasing.
+    Made of the date and the time of day, which do not depend on the session's
+    time zone, unlike differences of timestamps.
     """
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    c = _col(ts)
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def new_year(year: Column | str) -> Column:
+    """1 January of ``year`` as a date."""
+    return F.make_date(_col(year), F.lit(1), F.lit(1))
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """Minutes from one date's midnight to another's, in any session time zone."""
+    return F.date_diff(end, start).cast("long") * 1440

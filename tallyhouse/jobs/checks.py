@@ -96,14 +96,17 @@ def check_region_file_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_code_mismatch(listed_region_rows(spark, data_dir))
 
 
-def orphan_fact_rows(national_fact: DataFrame, region_fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Fact rows of either fact whose name id has no dimension row."""
+def orphan_fact_rows(national_fact: DataFrame, region_fact: DataFrame, dim: DataFrame, strict: bool = False) -> DataFrame:
+    """Fact rows of either fact whose name id has no dimension row; ``strict`` raises if there is one."""
     nat = check_foreign_key(national_fact, dim, "first_name_id").select(
         F.lit("name_by_year").alias("fact"), "report_year", F.lit(None).cast("string").alias("region_code"),
         "name_key", "gender", "name_count")
     reg = check_foreign_key(region_fact, dim, "first_name_id").select(
         F.lit("name_by_year_state").alias("fact"), "report_year", "region_code", "name_key", "gender", "name_count")
-    return nat.unionByName(reg)
+    orphans = nat.unionByName(reg)
+    if strict:
+        raise_if_any(orphans, "fact rows without a name in the dimension")
+    return orphans
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timeline import birth_stamp, births_before, year_start
+from tallyhouse.functions.timeline import birth_stamp, births_before, minutes_between, new_year
 from tallyhouse.operators.expand import capped_count
 from tallyhouse.schemas import DETAIL_FIRST_YEAR, DETAIL_LAST_YEAR, EXPANSION_CAP
 
@@ -44,17 +44,15 @@ def year_spillover(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_ye
                    cap: int = EXPANSION_CAP) -> DataFrame:
     """Count rows whose synthetic stamps run past the end of their source year.
 
-    ``spilled_births`` is the number of stamps on or after 1 January of the
-    next year; ``last_birth_ts`` is the latest stamp of the row.
+    ``spilled`` is the number of stamps on or after 1 January of the next year.
     """
     rows = positive_counts(fact, first_year, last_year, cap)
-    year_minutes = F.timestamp_diff("MINUTE", year_start("report_year"), year_start(F.col("report_year") + 1))
+    year_minutes = minutes_between(new_year("report_year"), new_year(F.col("report_year") + 1))
     in_year = births_before(year_minutes)
-    return (rows.withColumn("spilled_births", F.col("births") - F.least(F.col("births"), in_year))
-            .where(F.col("spilled_births") > 0)
-            .select("report_year", "region_code", "first_name_id", "name_key", "gender", "name_count",
-                    birth_stamp("report_year", F.col("births")).alias("last_birth_ts"),
-                    "spilled_births"))
+    return (rows.withColumn("spilled", F.col("births") - F.least(F.col("births"), in_year))
+            .where(F.col("spilled") > 0)
+            .select("report_year", F.upper("region_code").alias("region_code"), "name_key", F.upper("gender").alias("gender"),
+                    "name_count", "spilled"))
 
 
 def births_per_month_from_counts(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
@@ -66,7 +64,6 @@ def births_per_month_from_counts(fact: DataFrame, first_year: int = DETAIL_FIRST
     before the month's end minus those before its start.
     """
     rows = positive_counts(fact, first_year, last_year, cap)
-    start = year_start("report_year")
     last_ts = birth_stamp("report_year", F.col("births"))
     months_spanned = ((F.year(last_ts) - F.col("report_year")) * 12 + F.month(last_ts) - 1).cast("int")
     per_month = rows.select(
@@ -75,8 +72,8 @@ def births_per_month_from_counts(fact: DataFrame, first_year: int = DETAIL_FIRST
     )
     m_start = F.add_months(F.make_date(F.col("report_year"), F.lit(1), F.lit(1)), F.col("k"))
     m_end = F.add_months(m_start, 1)
-    mins_lo = F.timestamp_diff("MINUTE", start, m_start.cast("timestamp_ntz"))
-    mins_hi = F.timestamp_diff("MINUTE", start, m_end.cast("timestamp_ntz"))
+    mins_lo = minutes_between(new_year("report_year"), m_start)
+    mins_hi = minutes_between(new_year("report_year"), m_end)
     births = (F.least(F.col("births"), births_before(mins_hi))
               - F.least(F.col("births"), births_before(mins_lo)))
     return (per_month.select(F.year(m_start).alias("birth_year"), F.month(m_start).alias("month"),

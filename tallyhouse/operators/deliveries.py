@@ -77,4 +77,4 @@ def late_rows(df: DataFrame, late_after_days: int = 7) -> DataFrame:
     late = df.join(medians, ["source", "file_name"]).where(
         F.col("received_at") > F.timestamp_add("DAY", F.lit(late_after_days), F.col("_median")))
     return late.select("source", "file_name", "first_name", "name_count", "received_at",
-                       F.timestamp_diff("DAY", F.col("_median"), F.col("received_at")).cast("int").alias("days_late"))
+                       F.floor((ntz_micros("received_at") - ntz_micros("_median")) / 86_400_000_000).cast("int").alias("days_late"))

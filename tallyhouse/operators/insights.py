@@ -48,7 +48,7 @@ def rank_by_year(fact: DataFrame) -> DataFrame:
     totals = rows.groupBy(*group).agg(F.sum(F.col("name_count").cast("long")).alias("_total"))
     ranked = rows.join(count_ranks(rows, group), group + ["name_count"]).join(totals, group)
     return ranked.select(*group, "name_key", "name_count", "rank",
-                         (F.col("name_count") / F.col("_total")).cast("double").alias("share"))
+                         F.try_divide("name_count", "_total").cast("double").alias("share"))
 
 
 def top_n_per_group(df: DataFrame, group: list[str], n: int, count_col: str = "name_count",
@@ -65,7 +65,7 @@ def top_n_per_group(df: DataFrame, group: list[str], n: int, count_col: str = "n
 
 def top_names_per_year(fact: DataFrame, n: int = 10) -> DataFrame:
     rows = _upper_gender(fact).select("report_year", "gender", "name_key", "name_count")
-    return top_n_per_group(rows, ["report_year", "gender"], n)
+    return top_n_per_group(rows, ["report_year", "gender"], n).select("report_year", "gender", "rank", "name_key", "name_count")
 
 
 def peak_year(fact: DataFrame) -> DataFrame:
@@ -133,13 +133,12 @@ def national_region_reconciliation(national: DataFrame, region: DataFrame) -> Da
 
 def unisex_names(fact: DataFrame) -> DataFrame:
     """Names given to both genders: lifetime totals per gender and the minority share."""
-    rows = fact.where(F.upper("gender").isin("F", "M") & (F.col("name_count") > 0))
-    tot = rows.groupBy("name_key").agg(
-        F.sum(F.when(F.upper("gender") == "F", F.col("name_count").cast("long"))).alias("female_total"),
-        F.sum(F.when(F.upper("gender") == "M", F.col("name_count").cast("long"))).alias("male_total"))
-    both = tot.where(F.col("female_total").isNotNull() & F.col("male_total").isNotNull())
-    return both.withColumn("minority_share", (F.least("female_total", "male_total")
-                                              / (F.col("female_total") + F.col("male_total"))).cast("double"))
+    tot = fact.groupBy("name_key").agg(
+        F.sum(F.when(F.upper("gender") == "F", F.col("name_count").cast("long"))).alias("female"),
+        F.sum(F.when(F.upper("gender") == "M", F.col("name_count").cast("long"))).alias("male"))
+    both = tot.where((F.col("female") > 0) & (F.col("male") > 0))
+    return both.withColumn("minority_share", (F.least("female", "male")
+                                              / (F.col("female") + F.col("male"))).cast("double"))
 
 
 def new_names_per_year(dim: DataFrame, fact: DataFrame) -> DataFrame:

@@ -95,10 +95,11 @@ def region_file_rows(landing: DataFrame, lookup: DataFrame, require_all: bool =
 
 
 def unlisted_region_files(landing: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Region files present in the delivery that the lookup does not name, with their line counts."""
+    """Region files present in the delivery that the lookup does not name, with their line counts and first and last arrival."""
     listed = bounded_broadcast(region_files_listed(lookup).select("file_name"), LOOKUP_BROADCAST_ROWS)
     return (landing.join(listed, "file_name", "left_anti")
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received_at"),
+                                      F.max("received_at").alias("last_received_at")))
 
 
 def _csv_reader(spark: SparkSession, schema):
