@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embeddings, mixing, packing, quality, repeated_passages, secrets, simhash, toxicity, warc
+from tallyhouse.llm import embeddings, licenses, mixing, packing, quality, repeated_passages, secrets, simhash, toxicity, warc
 from tallyhouse.llm.storage import shared_folder
 
 
@@ -94,3 +94,8 @@ def locate_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def scan_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, with their places."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))
