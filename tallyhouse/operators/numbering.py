@@ -93,6 +93,6 @@ def assign_surrogate_keys(
                              num_partitions, id_type="int")
 
 
-def partitions_for(rows: int, rows_per_partition: int, floor: int = 1, ceiling: int = 1_000_000) -> int:
+def partitions_for(rows: int, rows_per_partition: int, floor: int = 1) -> int:
     """Partition count that keeps about ``rows_per_partition`` rows per task."""
-    return int(max(floor, min(ceiling, -(-max(rows, 0) // max(rows_per_partition, 1)))))
+    return int(max(floor, -(-max(rows, 0) // max(rows_per_partition, 1))))

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.names import is_blank
 
@@ -66,78 +65,16 @@ def check_predicate(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~F.coalesce(condition, F.lit(True)))
 
 
-_RUN_SCHEMA = T.StructType([
-    T.StructField("run_min", T.LongType()),
-    T.StructField("run_max", T.LongType()),
-    T.StructField("run_rows", T.LongType()),
-    T.StructField("null_ids", T.LongType()),
-])
-
-
-def duplicate_id_count(df: DataFrame, id_col: str, max_runs: int = 1_000_000) -> int:
+def duplicate_id_count(df: DataFrame, id_col: str) -> int:
     """Number of surplus or null ids in ``id_col``; 0 means every id is unique.
 
-    Tables written in id order are checked without a shuffle: each task
-    cuts its ids into runs of consecutive integers (vectorised with Arrow),
-    so a run holds exactly ``max - min + 1`` distinct ids, and the runs --
-    a handful per task for densely numbered, sorted data -- must not
-    overlap.
-    When the data is not stored in id order the runs table would be large,
-    so the check falls back to grouping by id.
+    Each task marks its ids in bitmaps of 32,768 neighbouring ids, and only
+    these are shuffled: about a bit per row for a table stored in id order.
     """
-    # Defined here so that it is shipped to Python workers by value.
-    def _increasing_runs(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        runs_lo, runs_hi, runs_n = [], [], []
-        nulls = 0
-        lo = hi = None
-        n = 0
-        for batch in batches:
-            col = batch.column(0)
-            nulls += col.null_count
-            if col.null_count:
-                col = col.drop_null()
-            ids = np.asarray(col.to_numpy(zero_copy_only=False), dtype=np.int64)
-            if ids.size == 0:
-                continue
-            breaks = np.flatnonzero(np.diff(ids) != 1) + 1
-            starts = np.concatenate(([0], breaks))
-            ends = np.concatenate((breaks, [ids.size]))
-            for s, e in zip(starts, ends):
-                first, last = int(ids[s]), int(ids[e - 1])
-                if hi is not None and first == hi + 1:
-                    hi, n = last, n + (e - s)
-                    continue
-                if hi is not None:
-                    runs_lo.append(lo), runs_hi.append(hi), runs_n.append(n)
-                lo, hi, n = first, last, int(e - s)
-        if hi is not None:
-            runs_lo.append(lo), runs_hi.append(hi), runs_n.append(n)
-        runs_lo.append(None), runs_hi.append(None), runs_n.append(0)
-        null_col = [0] * (len(runs_lo) - 1) + [nulls]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(runs_lo, pa.int64()), pa.array(runs_hi, pa.int64()),
-             pa.array(runs_n, pa.int64()), pa.array(null_col, pa.int64())],
-            names=["run_min", "run_max", "run_rows", "null_ids"])
-
-    runs = df.select(F.col(id_col).cast("long")).mapInArrow(_increasing_runs, _RUN_SCHEMA)
-    runs = runs.persist()
-    try:
-        summary = runs.agg(F.count("run_min").alias("runs"), F.sum("null_ids").alias("nulls")).first()
-        nulls = int(summary["nulls"] or 0)
-        if summary["runs"] > max_runs:
-            dup = (df.groupBy(id_col).count().where(F.col("count") > 1)
-                   .agg(F.sum(F.col("count") - 1)).first()[0])
-            return int(dup or 0) + nulls
-        ordered = Window.orderBy("run_min", "run_max")
-        overlaps = (runs.where(F.col("run_min").isNotNull())
-                    .withColumn("prev_max", F.max("run_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
-                    .where(F.col("run_min") <= F.col("prev_max")).count())
-        return int(overlaps) + nulls
-    finally:
-        runs.unpersist()
+    ids = df.select(F.col(id_col).cast("long").alias("id"))
+    marked = ids.groupBy(F.bitmap_bucket_number("id").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id"))).alias("ids"))
+    return int(marked.agg(F.sum(F.col("rows") - F.col("ids"))).first()[0] or 0)
 
 
 def assert_unique_ids(df: DataFrame, id_col: str, what: str) -> None:

@@ -13,13 +13,13 @@ the births below level n, the birth of rank k at level n gets
 
     birth_id = base(year) + S(n) + k,
 
-and ids of level n fill (base + S(n), base + S(n + 1)] without gaps.  S and M
-come from a small per-year level table built from the count histogram, so
-no birth row is compared with any other.  The detail is then range
-partitioned on the id, sorted within each task and stored partitioned by
-source year: every file holds one contiguous id range, a year can be
-appended, replaced or resumed on its own, and the id column compresses to
-almost nothing.
+and ids of level n fill (base + S(n), base + S(n + 1)] without gaps.  Between
+two neighbouring distinct counts of a year M is constant and S linear, so a
+short list of such segments per year gives both, and no birth row is joined
+or compared with any other.  As ids are dense, the task that stores a birth
+is plain arithmetic too: every file holds one contiguous id range of a
+source year, a year can be appended, replaced or resumed on its own, and the
+id column compresses to almost nothing.
 """
 
 from __future__ import annotations
@@ -41,9 +41,6 @@ DETAIL_TABLE = "birth_detail"
 PARTITIONED_TABLE = "birth_detail_pt"
 SOURCE_YEAR = "source_year"
 ROWS_PER_TASK = 2_000_000
-# Level tables up to this many rows (one per year and level, 24 bytes each)
-# are broadcast; larger ones are joined with a shuffle.
-LEVEL_BROADCAST_ROWS = 4_000_000
 DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
                  "first_name_id int, name_key string, gender string, source_year int")
 PARTITIONED_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
@@ -61,20 +58,12 @@ def detail_source_rows(fact: DataFrame, first_year: int, last_year: int) -> Data
                     "name_key", "gender", "name_count"))
 
 
-def source_year_stats(fact: DataFrame, first_year: int, last_year: int,
-                      cap: int = EXPANSION_CAP) -> dict[int, tuple[int, int]]:
-    """Per source year: births it will hold and its largest capped count
-    (the number of levels of its level table), from the counts alone."""
-    births = capped_count("name_count", cap)
-    rows = (detail_source_rows(fact, first_year, last_year).groupBy(SOURCE_YEAR)
-            .agg(F.sum(births).alias("births"), F.max(births).alias("top")).collect())
-    return {int(r[SOURCE_YEAR]): (int(r["births"]), int(r["top"])) for r in rows}
-
-
 def births_per_source_year(fact: DataFrame, first_year: int, last_year: int,
                            cap: int = EXPANSION_CAP) -> dict[int, int]:
     """Detail rows each source year will hold, computed from the counts alone."""
-    return {y: b for y, (b, _) in source_year_stats(fact, first_year, last_year, cap).items()}
+    rows = (detail_source_rows(fact, first_year, last_year).groupBy(SOURCE_YEAR)
+            .agg(F.sum(capped_count("name_count", cap)).alias("births")).collect())
+    return {int(r[SOURCE_YEAR]): int(r["births"]) for r in rows}
 
 
 def _parallelism(df: DataFrame, births: int) -> int:
@@ -102,29 +91,22 @@ def ranked_sources(fact: DataFrame, first_year: int, last_year: int,
     return ranked, cached
 
 
-def level_table(ranked: DataFrame) -> DataFrame:
-    """Per source year and level n: ``level_rows`` = M(n) and ``level_offset`` = S(n).
+def level_segments(ranked: DataFrame) -> DataFrame:
+    """Per source year and distinct count, the levels that end with it.
 
-    The histogram of counts per year (one row per distinct count) gives,
-    for each distinct count d with the next smaller distinct count d', the
-    rows with count >= d (M on levels d'+1..d) and the births of the rows
-    with count < d; S(n) = (n - 1) M(n) + births of the rows below.  Only
-    the histogram is windowed per year.
+    On levels ``below`` + 1 .. ``births`` the same ``level_rows`` count rows
+    still produce births, and the rows with smaller counts have produced
+    ``under`` in total: M(n) = level_rows, S(n) = (n - 1) * level_rows + under.
+    ``position`` counts a year's segments from its lowest levels.  A year of
+    b births has fewer than sqrt(2 b) distinct counts, which bounds the table.
     """
-    hist = ranked.groupBy(SOURCE_YEAR, "births").agg(F.count(F.lit(1)).alias("_h"),
-                                                      F.sum("births").alias("_hb"))
-    down = Window.partitionBy(SOURCE_YEAR).orderBy(F.col("births").desc())
-    so_far = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = hist.select(
-        SOURCE_YEAR, F.col("births").alias("_top"),
-        F.coalesce(F.lead("births").over(down), F.lit(0).cast("long")).alias("_below"),
-        F.sum("_h").over(so_far).alias("level_rows"),
-        (F.sum("_hb").over(Window.partitionBy(SOURCE_YEAR)) - F.sum("_hb").over(so_far)).alias("_under"),
-    )
-    levels = seg.select(SOURCE_YEAR, "level_rows", "_under",
-                        F.explode(F.sequence(F.col("_below") + 1, F.col("_top"))).alias("n"))
-    return levels.select(SOURCE_YEAR, "n", "level_rows",
-                         ((F.col("n") - 1) * F.col("level_rows") + F.col("_under")).alias("level_offset"))
+    hist = ranked.groupBy(SOURCE_YEAR, "births").agg(F.count(F.lit(1)).alias("_h"), F.sum("births").alias("_hb"))
+    up = Window.partitionBy(SOURCE_YEAR).orderBy("births")
+    return hist.select(
+        SOURCE_YEAR, "births", F.row_number().over(up).alias("position"),
+        F.coalesce(F.lag("births").over(up), F.lit(0).cast("long")).alias("below"),
+        F.sum("_h").over(up.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("level_rows"),
+        (F.sum("_hb").over(up.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_hb")).alias("under"))
 
 
 def year_bases(per_year: dict[int, int], start: int) -> dict[int, int]:
@@ -136,48 +118,34 @@ def year_bases(per_year: dict[int, int], start: int) -> dict[int, int]:
     return bases
 
 
-def check_numbering(ranked: DataFrame, levels: DataFrame) -> None:
-    """Check, before anything is written, what makes birth ids unique and dense.
-
-    Ids are a bijection from (year, level, rank) when the ranks of each
-    year are distinct and dense and every year's levels run 1..max without
-    a gap.  The global numbering behind the ranks is verified with the
-    shuffle-free id check; the level table is one row per level.
-    """
-    assert_unique_ids(ranked.select("_g"), "_g", "count row ranks")
-    gaps = (levels.groupBy(SOURCE_YEAR)
-            .agg(F.count(F.lit(1)).alias("levels"), F.min("n").alias("lo"), F.max("n").alias("hi"))
-            .where((F.col("lo") != 1) | (F.col("hi") != F.col("levels"))).limit(1).collect())
-    if gaps:
-        raise IntegrityError(f"birth level table has gaps: {gaps[0].asDict()}")
-
-
-def births_from_ranks(ranked: DataFrame, levels: DataFrame, bases: dict[int, int], num_partitions: int,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS, level_count: int | None = None) -> DataFrame:
+def births_from_ranks(ranked: DataFrame, segments: DataFrame, bases: dict[int, int], num_partitions: int,
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per birth with its computed id.
 
-    Each count row is cut into chunks of levels; the chunks (count-row
-    sized) are range partitioned by year and rank so that every task
-    expands a balanced, contiguous slice of one year.  Each birth looks up
-    its level in the level table -- broadcast when its size is proven
-    small -- and its id is base + S(n) + rank.
+    Each count row is cut into chunks of levels, and the chunks are dealt to
+    tasks by hash: large counts, which are neighbours in rank, are spread.
+    Within its task a chunk is cut at its year's segments, on each of which
+    the id grows evenly with the level.
     """
-    if level_count is None:
-        level_count = levels.count()
-    lookup = F.broadcast(levels) if level_count <= LEVEL_BROADCAST_ROWS else levels
+    lists = segments.groupBy(SOURCE_YEAR).agg(F.sort_array(F.collect_list(
+        F.struct("position", "below", F.col("births").alias("top"), "level_rows", "under"))).alias("_segments"))
     last_chunk = F.floor((F.col("births") - 1) / F.lit(chunk_rows)).cast("long")
-    chunks = (ranked.select(SOURCE_YEAR, "rank", "births", "region_code", "first_name_id", "name_key", "gender")
+    chunks = (ranked.join(F.broadcast(segments.select(SOURCE_YEAR, "births", "position")), [SOURCE_YEAR, "births"])
+              .select(SOURCE_YEAR, "rank", "births", "position", "region_code", "first_name_id", "name_key", "gender")
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-              .repartitionByRange(num_partitions, SOURCE_YEAR, "rank", "_chunk"))
+              .repartition(num_partitions, SOURCE_YEAR, "rank", "_chunk")
+              .join(F.broadcast(lists), SOURCE_YEAR))
     lo = F.col("_chunk") * F.lit(chunk_rows) + F.lit(1)
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows), F.col("births"))
-    births = chunks.withColumn("n", F.explode(F.sequence(lo, hi))).join(lookup, [SOURCE_YEAR, "n"])
+    met = F.filter(F.slice("_segments", F.lit(1), F.col("position")), lambda s: (s["top"] >= lo) & (s["below"] < hi))
+    births = (chunks.withColumn("_s", F.explode(met)).drop("_segments")
+              .withColumn("n", F.explode(F.sequence(F.greatest(lo, F.col("_s.below") + 1), F.least(hi, F.col("_s.top"))))))
     base = F.element_at(F.create_map(*[F.lit(x) for y, b in sorted(bases.items()) for x in (y, b)]),
                         F.col(SOURCE_YEAR)) if bases else F.lit(0)
     stamp = birth_stamp(SOURCE_YEAR, "n")
     return births.select(
         stamp.alias("birth_ts"),
-        (base.cast("long") + F.col("level_offset") + F.col("rank")).alias("birth_id"),
+        (base.cast("long") + (F.col("n") - 1) * F.col("_s.level_rows") + F.col("_s.under") + F.col("rank")).alias("birth_id"),
         F.year(stamp).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
 
 
@@ -191,23 +159,27 @@ def numbered_births(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_y
 
 
 def _numbered_detail(fact: DataFrame, first_year: int, last_year: int, cap: int, start: int,
-                     per_year: dict[int, int], num_partitions: int | None = None,
-                     level_count: int | None = None) -> tuple[DataFrame, DataFrame]:
+                     per_year: dict[int, int], num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     parts = num_partitions or _parallelism(fact, sum(per_year.values()))
     ranked, cached = ranked_sources(fact, first_year, last_year, cap)
-    levels = level_table(ranked)
-    check_numbering(ranked, levels)
-    births = births_from_ranks(ranked, levels, year_bases(per_year, start), parts, level_count=level_count)
-    return births, cached
+    # Distinct ranks are what makes the ids unique.
+    assert_unique_ids(ranked, "_g", "count row ranks")
+    return births_from_ranks(ranked, level_segments(ranked), year_bases(per_year, start), parts), cached
+
+
+def in_id_order(numbered: DataFrame, start: int, births: int, parts: int) -> DataFrame:
+    """``births`` rows with ids ``start..``, each task holding one contiguous, sorted range of equal size."""
+    per_task = max(1, -(-births // parts))
+    task = F.floor((F.col("birth_id") - F.lit(start)) / F.lit(per_task)).cast("int")
+    return numbered.repartitionById(parts, task).sortWithinPartitions(SOURCE_YEAR, "birth_id")
 
 
 def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame], mode: str,
-           births: int) -> None:
-    """Write the births in id order: each task holds one contiguous id range."""
+           births: int, start: int) -> None:
+    """Write the births in id order."""
     numbered, cached = numbered_and_cache
     try:
-        parts = _parallelism(numbered, births)
-        ordered = numbered.repartitionByRange(parts, "birth_id").sortWithinPartitions("birth_id")
+        ordered = in_id_order(numbered, start, births, _parallelism(numbered, births))
         if mode == "replace":
             warehouse.replace(DETAIL_TABLE, ordered, partition_by=[SOURCE_YEAR])
         elif mode == "append":
@@ -235,11 +207,9 @@ def read_detail(warehouse: Warehouse) -> DataFrame:
 def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
                        last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP) -> DataFrame:
     """Replace ``birth_detail`` with the births of ``[first_year, last_year]``."""
-    stats = source_year_stats(fact, first_year, last_year, cap)
-    per_year = {y: b for y, (b, _) in stats.items()}
-    levels = sum(top for _, top in stats.values())
-    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year, level_count=levels)
-    _store(warehouse, numbered, "replace", sum(per_year.values()))
+    per_year = births_per_source_year(fact, first_year, last_year, cap)
+    numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year)
+    _store(warehouse, numbered, "replace", sum(per_year.values()), 1)
     _audit_years(warehouse, per_year, sorted(per_year))
     return read_detail(warehouse)
 
@@ -280,7 +250,7 @@ def append_birth_detail_year(warehouse: Warehouse, fact: DataFrame, year: int,
     per_year = births_per_source_year(fact, year, year, cap)
     if per_year.get(year, 0):
         numbered = _numbered_detail(fact, year, year, cap, start, per_year)
-        _store(warehouse, numbered, "append", per_year[year])
+        _store(warehouse, numbered, "append", per_year[year], start)
     _audit_years(warehouse, per_year, [year])
     if not warehouse.exists(DETAIL_TABLE):
         reset_birth_detail(warehouse)
@@ -295,18 +265,17 @@ def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_ye
     next year.  Births per year and the loaded years are read once; the
     next id is carried from slice to slice.
     """
-    stats = source_year_stats(fact, first_year, last_year, cap)
-    per_year = {y: b for y, (b, _) in stats.items()}
+    per_year = births_per_source_year(fact, first_year, last_year, cap)
     loaded = loaded_years(warehouse)
     next_id = _max_id(warehouse) + 1
     next_log = audit.next_log_id(warehouse)
     for year in range(first_year, last_year + 1):
         if year in loaded:
             continue
-        births, top = stats.get(year, (0, 0))
+        births = per_year.get(year, 0)
         if births:
-            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births}, level_count=top)
-            _store(warehouse, numbered, "append", births)
+            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births})
+            _store(warehouse, numbered, "append", births, next_id)
             next_id += births
         next_log = _audit_years(warehouse, per_year, [year], start_id=next_log)
     if not warehouse.exists(DETAIL_TABLE):
@@ -345,7 +314,7 @@ def resume_birth_detail_load(warehouse: Warehouse, fact: DataFrame, first_year:
     if births:
         todo_years = {y: expected[y] for y in todo if expected.get(y, 0)}
         numbered = _numbered_detail(fact, todo[0], todo[-1], cap, start, todo_years)
-        _store(warehouse, numbered, "partitions", births)
+        _store(warehouse, numbered, "partitions", births, start)
     _audit_years(warehouse, expected, [y for y in todo if expected.get(y, 0)])
     return read_detail(warehouse)
 

@@ -6,6 +6,7 @@ import io
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import detail as plan
 
@@ -72,3 +73,13 @@ def test_fact_filters_reach_the_scan(spark, tmp_path):
     text = _plan_text(plan.detail_source_rows(stored, 1966, 2015))
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThanOrEqual(report_year,1966)" in pushed[0] and "GreaterThanOrEqual(name_count,1)" in pushed[0]
+
+
+def test_births_are_stored_in_equal_id_ranges_and_never_joined(spark):
+    tiny = [(1966, "AB", k, f"n{k}", "F", 5) for k in range(2, 2002)]
+    fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 390_000), *tiny], FACT_SCHEMA)
+    births = plan.numbered_births(fact, 1966, 1966, num_partitions=8)[0]
+    assert "Join" not in _plan_text(births).split("Generate")[0]
+    tasks = (plan.in_id_order(births, 1, 400_000, 8).groupBy(F.spark_partition_id().alias("task"))
+             .agg(F.count("*").alias("rows"), F.min("birth_id").alias("lo"), F.max("birth_id").alias("hi")).collect())
+    assert sorted((t.lo, t.hi, t.rows) for t in tasks) == [(k * 50_000 + 1, (k + 1) * 50_000, 50_000) for k in range(8)]
