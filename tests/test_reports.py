@@ -1,8 +1,13 @@
 """Jobs whose output is partly open: audit log, size report, new-year merge."""
 
+import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs import admin, loads
+from tallyhouse.jobs import admin, common, loads
 from tallyhouse.jobs.oracles import ORACLE_SQL
+from tallyhouse.plans.national import NATIONAL_FACT_TABLE, NATIONAL_QUARANTINE_TABLE
+from tallyhouse.plans.upsert import merge_report_year
+from tallyhouse.sources.warehouse import Warehouse
 from tests.compare import duck
 
 
@@ -37,8 +42,6 @@ def test_table_size_report_counts_rows_and_ranks_by_size(spark, small_dir):
 
 
 def test_new_report_year_keeps_existing_ids(spark, small_dir):
-    from tallyhouse.jobs import common
-
     merged = {r.name_key: r for r in loads.upsert_new_report_year(spark, small_dir).collect()}
     wh = common.warehouse(spark, small_dir, "upsert-check")
     before = {r.name_key: r for r in common.national(spark, small_dir, wh).dimension.collect()}
@@ -50,3 +53,23 @@ def test_new_report_year_keeps_existing_ids(spark, small_dir):
     assert sorted(r.first_name_id for r in new) == list(range(top + 1, top + 1 + len(new)))
     assert all(r.first_report_year == 2018 for r in new)
     assert sorted(r.first_name_id for r in merged.values()) == list(range(1, len(merged) + 1))
+
+
+def test_a_stopped_merge_can_be_run_again(spark, small_dir, monkeypatch):
+    wh = common.warehouse(spark, small_dir, "merge-stop")
+    common.national(spark, small_dir, wh)
+    landing, append = common.yearly_landing(spark, small_dir), Warehouse.append
+
+    def stop_before_fact(self, name, *rest, **options):
+        if name == NATIONAL_FACT_TABLE:
+            raise InterruptedError
+        append(self, name, *rest, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "append", stop_before_fact)
+        merge_report_year(wh, landing, 2018)
+    set_aside = wh.read(NATIONAL_QUARANTINE_TABLE).count()
+    merged = merge_report_year(wh, landing, 2018)
+    totals = {r[0]: r[1] for r in merged.fact.groupBy("name_key").agg(F.sum("name_count")).collect()}
+    assert {r.name_key: r.total_name_count for r in merged.dimension.collect()} == totals
+    assert wh.read(NATIONAL_QUARANTINE_TABLE).count() == set_aside
