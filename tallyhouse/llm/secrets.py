@@ -209,18 +209,25 @@ def fit_tagger_on(docs: DataFrame, fit_rows: int = 400) -> SecretTagger:
 
 
 def all_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, int]]:
-    """Spans of the patterns, and those of the tagger that touch none of them."""
+    """Spans of the patterns, and those of the tagger that reach beyond them."""
     found = pattern_spans(text)
-    return sorted(found + [s for s in tagger.spans(text) if not any(s[0] < end and start < s[2] for start, _, end in found)])
+
+    def covered(at: int, last: int) -> bool:
+        for start, _, end in found:
+            if start <= at < end:
+                at = end
+        return at >= last
+
+    return sorted(found + [s for s in tagger.spans(text) if not covered(s[0], s[2])])
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """Add ``secrets``, the spans found in each whole ``text``, in place of a column of that name.
 
     Spans have a ``kind`` and ``start`` and ``end`` in code points, the end
-    exclusive, and are ordered by start, then kind.  Those of the patterns may
-    overlap; the tagger only adds spans that touch none of them.  Null texts
-    have none.
+    exclusive, and are ordered by start, then kind.  They may overlap: a pattern
+    can end within a secret, so the tagger adds every span that patterns do not
+    cover whole.  Null texts have none.
     """
     @F.pandas_udf(SPAN)
     def spans(texts: pd.Series) -> pd.Series:
