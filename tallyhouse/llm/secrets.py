@@ -6,6 +6,7 @@ import base64
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from operator import ne
 
 import numpy as np
 import pandas as pd
@@ -33,12 +34,24 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+class _Kinds(dict):
+    """For str.translate: "1" for digits, "2" for capitals, "4" for small letters, "0" for the rest."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = kind = str(c.isdigit() + 2 * c.isupper() + 4 * c.islower())
+        return kind
+
+
+KIND_OF = _Kinds()
+
+
 def shape(word: str) -> int:
     """What a word looks like, a bit for each property."""
     core = word.strip("\"'.,;:!?()[]")
-    kinds = [c.isdigit() + 2 * c.isupper() + 4 * c.islower() for c in core[:200]]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    digits = kinds.count(1)
+    kinds = core.translate(KIND_OF)
+    changes = sum(map(ne, kinds, kinds[1:]))
+    digits = kinds.count("1")
     tests = (True, len(core) >= 8, len(core) >= 16, len(core) >= 30, digits > 0, digits >= 3, digits == len(core),
              changes >= 4, changes >= 8, changes >= 4 and len(core) >= 16 and digits > 0, core.isalpha(), core.isupper(),
              word[-1] in ":=", "=" in core, "://" in core, "@" in core, word.startswith("-----"),
