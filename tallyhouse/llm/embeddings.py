@@ -18,8 +18,11 @@ from tallyhouse.llm.storage import stored
 CELL_ROWS = 1000
 #: Vectors that the centres are fitted on, and centres, at most.
 FIT_ROWS, MOST_CELLS = 20_000, 2000
-#: Cells that each vector is compared in, the nearest ones.
-CELLS_EACH = 3
+
+
+def cells_each(centres: int) -> int:
+    """Cells that each vector is compared in, the nearest ones: 3 of few, 7 of 2000, as more borders part more neighbours."""
+    return max(3, 2 + centres.bit_length() // 2)
 
 
 def unit_rows(vectors: list[list[float]]) -> np.ndarray:
@@ -47,7 +50,7 @@ def _assigner(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for batch in batches:
             if batch.num_rows:
                 unit = unit_rows(batch.column("embedding").to_pylist())
-                nearest = np.argsort(-(unit @ centres.T), axis=1, kind="stable")[:, :CELLS_EACH]
+                nearest = np.argsort(-(unit @ centres.T), axis=1, kind="stable")[:, :cells_each(len(centres))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node"), batch.column("label"), batch.column("copies"), pa.array(unit.tolist()),
                      pa.array(np.sort(nearest, axis=1).tolist(), pa.list_(pa.int32()))], ["node", "label", "copies", "unit", "cells"])
@@ -101,7 +104,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int
 
     Equal vectors are counted first and compared once.  Centres fitted on at
     most `FIT_ROWS` vectors divide the rest into cells; each vector enters
-    the `CELLS_EACH` nearest.  Cells with more than `block` vectors are
+    the nearest, as many as `cells_each` says.  Cells with more than `block` vectors are
     compared in pairs of blocks by different tasks.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that

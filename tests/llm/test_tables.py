@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.made_up import DOCS, groups, words
-from tallyhouse.llm.embeddings import near_duplicate_vectors
+from tallyhouse.llm.embeddings import cells_each, fit_centres, near_duplicate_vectors, unit_rows
 from tallyhouse.llm.mixing import mix_sources, nearest_subset, shared_targets
 from tallyhouse.llm.packing import pack_documents
 
@@ -75,6 +75,17 @@ def test_vector_groups_equal_comparing_all_pairs(spark, block):
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_close_vectors_share_a_cell_among_hundreds():
+    rng = np.random.default_rng(4)
+    unit = unit_rows(rng.normal(size=(8000, 64)))
+    # Neighbours at a cosine of 0.93 exactly.
+    aside = rng.normal(size=unit.shape)
+    aside = unit_rows(aside - (aside * unit).sum(axis=1, keepdims=True) * unit)
+    centres = fit_centres(unit[:6000], 500, rounds=4)
+    one, other = (np.argsort(-(v[6000:] @ centres.T), axis=1)[:, :cells_each(500)] for v in (unit, 0.93 * unit + (1 - 0.93 ** 2) ** 0.5 * aside))
+    assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() > 0.99
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = first = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
