@@ -45,15 +45,20 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 5
     return centres
 
 
-def _assigner(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _assigner(centres: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cells by the centres of each vector's length; lengths without centres have one cell."""
     def assign(batches):
         for batch in batches:
-            if batch.num_rows:
-                unit = unit_rows(batch.column("embedding").to_pylist())
-                nearest = np.argsort(-(unit @ centres.T), axis=1, kind="stable")[:, :cells_each(len(centres))]
+            lengths = batch.column("size").to_numpy()
+            for size in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == size))
+                unit = unit_rows(part.column("embedding").to_pylist())
+                nearest = np.zeros((len(unit), 1), np.int32)
+                if size in centres:
+                    nearest = np.argsort(-(unit @ centres[size].T), axis=1, kind="stable")[:, :cells_each(len(centres[size]))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node"), batch.column("label"), batch.column("copies"), pa.array(unit.tolist()),
-                     pa.array(np.sort(nearest, axis=1).tolist(), pa.list_(pa.int32()))], ["node", "label", "copies", "unit", "cells"])
+                    [*(part.column(c) for c in ("node", "label", "size", "copies")), pa.array(unit.tolist()),
+                     pa.array(np.sort(nearest, axis=1).tolist(), pa.list_(pa.int32()))], ["node", "label", "size", "copies", "unit", "cells"])
 
     return assign
 
@@ -86,7 +91,7 @@ def compare_blocks(cell: int, rows: list[dict], same: bool, cosine: float) -> tu
 def _comparer(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compare(batches):
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (_, cell, left, right), block in groupby(rows, itemgetter("label", "cell", "left", "right")):
+        for (_, _, cell, left, right), block in groupby(rows, itemgetter("label", "size", "cell", "left", "right")):
             node, links, first = compare_blocks(cell, list(block), left == right, cosine)
             found = (links > 0) | (node != first)
             yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (node, links, first)], ["node", "links", "first"])
@@ -95,16 +100,15 @@ def _comparer(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int = 2000) -> DataFrame:
-    """Group vectors of equal label whose cosine is at least `cosine`.
+    """Group vectors of equal label and length whose cosine is at least `cosine`.
 
     `vectors` needs ``vec_id`` (integer), ``embedding`` (array of numbers) and
     ``label``; other columns are ignored.  Null labels, and vectors that are
-    null, zero, of another length than most, or hold null or non-finite
-    numbers, link with nothing.  Repeated rows are vectors of their own.
+    null, zero, or hold null or non-finite numbers, link with nothing.  Repeated rows are vectors of their own.
 
-    Equal vectors are counted first and compared once.  Centres fitted on at
-    most `FIT_ROWS` vectors divide the rest into cells; each vector enters
-    the nearest, as many as `cells_each` says.  Cells with more than `block` vectors are
+    Equal vectors are counted first and compared once.  For each length,
+    centres fitted on at most `FIT_ROWS` vectors divide the rest into cells;
+    each vector enters the nearest, as many as `cells_each` says.  Cells with more than `block` vectors are
     compared in pairs of blocks by different tasks.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that
@@ -114,26 +118,24 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int
                           F.col("label").cast("string").alias("label"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    sizes = rows.where(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable & (F.size("embedding") == sizes["size"])
     distinct = stored(rows.where(usable).groupBy("label", "embedding")
                       .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
-                      .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
-    sample = distinct.orderBy(F.xxhash64("embedding"), "node").limit(FIT_ROWS).select("embedding").toArrow()
-    centres = fit_centres(unit_rows(sample.column(0).to_pylist()), min(MOST_CELLS, -(-largest // CELL_ROWS)))
-    assigned = stored(distinct.select("node", "label", "copies", "embedding").mapInArrow(
-        _assigner(centres), "node long, label string, copies long, unit array<double>, cells array<int>"), "assigned-vectors")
+                      .withColumns({"size": F.size("embedding"), "node": F.monotonically_increasing_id()}), "distinct-vectors")
+    centres = {}
+    for size, largest in distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count")).collect():
+        if largest > CELL_ROWS:
+            sample = distinct.where(F.col("size") == size).orderBy(F.xxhash64("embedding"), "node").limit(FIT_ROWS).select("embedding").toArrow()
+            centres[size] = fit_centres(unit_rows(sample.column(0).to_pylist()), min(MOST_CELLS, -(-largest // CELL_ROWS)))
+    assigned = stored(distinct.select("node", "label", "size", "copies", "embedding").mapInArrow(
+        _assigner(centres), "node long, label string, size int, copies long, unit array<double>, cells array<int>"), "assigned-vectors")
 
     placed = assigned.withColumn("cell", F.explode("cells"))
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    blocks = placed.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
     side = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("side")
-    paired = (placed.join(blocks, ["label", "cell"]).withColumn("side", side)
+    paired = (placed.join(blocks, ["label", "size", "cell"]).withColumn("side", side)
               .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
               .withColumns({"left": F.least("side", "other"), "right": F.greatest("side", "other")}))
-    keys = ["label", "cell", "left", "right"]
+    keys = ["label", "size", "cell", "left", "right"]
     found = stored(paired.select(*keys, "side", "node", "copies", "unit", "cells").repartition(*keys).sortWithinPartitions(*keys)
                    .mapInArrow(_comparer(cosine), "node long, links long, first long"), "vector-links")
     groups = connected_components(found.select("node", "first"))

@@ -75,6 +75,12 @@ def test_vector_groups_equal_comparing_all_pairs(spark, block):
     assert near_duplicate_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(k, [1.0, 2.0, 3.0], "a") for k in range(5)] + [(10, [1.0, 2.0], "a"), (11, [2.0, 4.1], "a"), (12, [1.0, 2.0], "b"), (13, [5.0], "b"), (14, [6.0], "b")]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {k: (4, 0) for k in range(5)} | {10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (1, 13), 14: (1, 13)}
+
+
 def test_close_vectors_share_a_cell_among_hundreds():
     rng = np.random.default_rng(4)
     unit = unit_rows(rng.normal(size=(8000, 64)))
