@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embeddings, licenses, mixing, packing, quality, repeated_passages, secrets, simhash, toxicity, warc
+from tallyhouse.llm import embeddings, licenses, mixing, packing, personal_data, quality, repeated_passages, secrets, simhash, toxicity, warc
 from tallyhouse.llm.storage import shared_folder
 
 
@@ -99,3 +99,19 @@ def locate_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in all documents, with their places."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data each document has, and where; the digest covers addresses, card numbers and phone numbers with a country code."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents")).select("doc_id", "personal_data")
+    base = ("email", "ip", "card", "phone")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
