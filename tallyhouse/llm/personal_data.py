@@ -52,13 +52,14 @@ def _account_number(found: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: its pattern, what confirms a match, the score of a confirmed match, and words that go with it."""
+    """A kind of personal data: its pattern, what confirms a match, the score of a confirmed match, words that go with it, and a character of every match."""
 
     name: str
     pattern: str
     confirmed: Callable[[Column], Column] | None
     score: float
     context: str
+    sign: str = ""
 
 
 IBAN = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, codes in IBAN_COUNTRIES.items())
@@ -67,15 +68,15 @@ PHONE_WORDS = r"phone|tel|telephone|call|mobile|cell|fax|telefon|handy|rufnummer
 #: In the order in which spans are listed.  Kinds that score below 0.5 count only beside a context word.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 0.7,
-         r"e-?mail|mail|contact|write|kontakt|courriel|correo"),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", _small_parts, 0.5, r"ip|address|host|server|client|login|adresse|direcci[oó]n"),
+         r"e-?mail|mail|contact|write|kontakt|courriel|correo", "@"),
+    Kind("ip", r"(?=[0-9])(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", _small_parts, 0.5, r"ip|address|host|server|client|login|adresse|direcci[oó]n"),
     # 13 to 19 digits that no further digit continues, with at most one space or hyphen between two of them.
-    Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", _card_number, 0.6,
+    Kind("card", r"(?=[0-9])(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", _card_number, 0.6,
          r"card|credit|debit|visa|mastercard|amex|payment|kreditkarte|karte|carte|tarjeta"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.6, PHONE_WORDS),
-    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", _account_number, 0.7, r"iban|account|bank|konto|compte|cuenta"),
-    Kind("social_security", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", None, 0.3, r"ssn|social security"),
-    Kind("local_phone", r"(?<![0-9+.-])(?<!\+[0-9]{1,3}[ .-]{1,2})(?:\([0-9]{2,5}\)|[0-9]{3,5})[ /.-]{1,2}[0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,2}+(?![ .-]?[0-9])",
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.6, PHONE_WORDS, "+"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})(?![A-Za-z0-9])", _account_number, 0.7, r"iban|account|bank|konto|compte|cuenta"),
+    Kind("social_security", r"(?=[0-9])(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", None, 0.3, r"ssn|social security"),
+    Kind("local_phone", r"(?=[(0-9])(?<![0-9+.-])(?<!\+[0-9]{1,3}[ .-]{1,2})(?:\([0-9]{2,5}\)|[0-9]{3,5})[ /.-]{1,2}[0-9]{3,4}(?:[ .-]?[0-9]{2,4}){1,2}+(?![ .-]?[0-9])",
          _phone_length, 0.3, PHONE_WORDS),
 )
 
@@ -124,6 +125,7 @@ def _spans_of(text: Column, kind: Kind, least_score: float) -> Column:
         return _let(_totals_before(F.transform(matches, lambda m: m["gap"] + m["length"])), lambda totals: F.filter(
             F.transform(matches, lambda match, k: span(match, totals[k])), lambda s: s["score"] >= least_score))
 
+    text = F.when(F.contains(text, F.lit(kind.sign)), text).otherwise("") if kind.sign else text
     return _let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), lambda found: F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(
         _let(F.split(text, kind.pattern, -1), lambda between: _let(judged(found, between), placed))))
 
