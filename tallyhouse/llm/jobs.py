@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embeddings, licenses, mixing, packing, personal_data, quality, repeated_passages, secrets, simhash, toxicity, warc
+from tallyhouse.llm import embeddings, licenses, manifest, mixing, packing, personal_data, quality, repeated_passages, secrets, simhash, toxicity, warc
 from tallyhouse.llm.storage import shared_folder
 
 
@@ -115,3 +115,15 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, base),
                         F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         listed(F.col("personal_data")).alias("spans"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in a hash tree over all, and whether the tree tells that a third of them lost their capitals."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.row_digest(*columns, F.col("text"))
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.row_digest(*columns, F.translate("text", upper, lower))).otherwise(leaf)
+    proven = manifest.dataset_manifest(_table(spark, data_dir, "documents").select("doc_id", "lang", leaf.alias("leaf"), altered.alias("found")))
+    return (proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                          manifest.folded(F.col("found"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
