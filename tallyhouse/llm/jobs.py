@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embeddings, licenses, manifest, mixing, packing, personal_data, quality, repeated_passages, secrets, simhash, toxicity, warc
+from tallyhouse.llm import embeddings, licenses, manifest, mixing, packing, personal_data, quality, repeated_passages, secrets, simhash, toxicity, warc, whitening
 from tallyhouse.llm.storage import shared_folder
 
 
@@ -127,3 +127,8 @@ def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
                           manifest.folded(F.col("found"), F.col("path")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the four directions in which all of them vary most, in units of their spread."""
+    return whitening.whiten_embeddings(_table(spark, data_dir, "embeddings"))
