@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components, smallest_reachable
-from tallyhouse.llm.storage import stored
+from tallyhouse.llm.storage import some_rows, stored
 
 #: Vectors of one label that a cell should hold.
 CELL_ROWS = 1000
@@ -122,9 +122,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, block: int
                       .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
                       .withColumns({"size": F.size("embedding"), "node": F.monotonically_increasing_id()}), "distinct-vectors")
     centres = {}
-    for size, largest in distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count")).collect():
+    for size, largest, total in distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count"), F.sum("count")).collect():
         if largest > CELL_ROWS:
-            sample = distinct.where(F.col("size") == size).orderBy(F.xxhash64("embedding"), "node").limit(FIT_ROWS).select("embedding").toArrow()
+            sample = some_rows(distinct.where(F.col("size") == size), "node", FIT_ROWS, total).orderBy(F.xxhash64("embedding"), "node").limit(FIT_ROWS).select("embedding").toArrow()
             centres[size] = fit_centres(unit_rows(sample.column(0).to_pylist()), min(MOST_CELLS, -(-largest // CELL_ROWS)))
     assigned = stored(distinct.select("node", "label", "size", "copies", "embedding").mapInArrow(
         _assigner(centres), "node long, label string, size int, copies long, unit array<double>, cells array<int>"), "assigned-vectors")

@@ -52,7 +52,7 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, labels)
 
 
 def score_documents_for_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,12 +99,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     documents of each length are taken in the order of a seeded hash.
 
     Returns the columns of `docs` with ``size``, ``source_size``, ``target``
-    and ``copies``, which replace columns of the same names, as do the
-    helpers ``mix_order`` and ``mix_slot``.  Repeated rows are documents of
+    and ``copies``, which replace columns of the same names.  Repeated rows are documents of
     their own.  One row for each source is collected.
     """
-    added = ["size", "source_size", "target", "copies", "mix_order", "mix_slot"]
-    sized = docs.drop(*added).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "copies")]
+    # The document's own columns travel in one, where their names meet no others.
+    sized = docs.select(F.struct(*kept).alias("document"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        F.xxhash64(F.lit(seed), "doc_id", "text").alias("mix_order"))
     counts = stored(sized.groupBy(F.col("source").alias("from_source"), F.col("size").alias("length"))
                     .agg(F.count("*").alias("documents")), "length-counts")
     totals = (counts.groupBy("from_source").agg(F.sum(F.expr("length * documents")).alias("source_size"))
@@ -127,10 +128,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         fit, "from_source string, length long, documents long, source_size long, target double, rounds long, extra long"), "mix-plan")
     # Documents of one source and length are ordered within slots, and slots are counted:
     # a length that very many documents share is spread over many tasks.
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    slot = F.pmod(F.shiftright(order, 20), F.ceil(F.col("documents") / SLOT_ROWS)).alias("slot")
+    slot = F.pmod(F.shiftright("mix_order", 20), F.ceil(F.col("documents") / SLOT_ROWS)).alias("slot")
     matches = F.col("source").eqNullSafe(F.col("from_source")) & (F.col("size") == F.col("length"))
-    dealt = sized.withColumn("mix_order", order).join(plan, matches).withColumn("mix_slot", slot)
+    dealt = sized.join(plan, matches).withColumn("mix_slot", slot)
     by_length = Window.partitionBy("slot_source", "slot_length").orderBy("slot")
     slots = (dealt.groupBy(F.col("source").alias("slot_source"), F.col("size").alias("slot_length"), F.col("mix_slot").alias("slot"))
              .agg(F.count("*").alias("in_slot"))
@@ -139,5 +139,4 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                         & (F.col("mix_slot") == F.col("slot")))
     place = F.col("before") + F.row_number().over(Window.partitionBy("source", "size", "mix_slot").orderBy("mix_order"))
     copies = (F.col("rounds") + F.when(place <= F.col("extra"), 1).otherwise(0)).cast("int")
-    kept = [c for c in docs.columns if c.lower() not in added]
-    return placed.withColumn("copies", copies).select(*kept, "size", "source_size", "target", "copies")
+    return placed.withColumn("copies", copies).select("document.*", "size", "source_size", "target", "copies")

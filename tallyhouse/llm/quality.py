@@ -13,9 +13,12 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Marks between the entries of menus and tables.
 SEPARATORS = "|›»•·"
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture in English, German, French and Spanish, in lower case.
 BOILERPLATE = ("accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript", "follow us on",
-               "lorem ipsum", "privacy policy", "sign up for", "skip to content", "subscribe to", "terms of use")
+               "lorem ipsum", "privacy policy", "sign up for", "skip to content", "subscribe to", "terms of use",
+               "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "hier klicken", "newsletter abonnieren", "zum inhalt springen",
+               "tous droits réservés", "accepter les cookies", "politique de confidentialité", "cliquez ici", "abonnez-vous", "aller au contenu",
+               "todos los derechos reservados", "aceptar cookies", "política de privacidad", "haga clic aquí", "suscríbete", "saltar al contenido")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -87,13 +90,14 @@ def clean_lines(docs: DataFrame, least_words: int = 50, most_repeated: float = 0
         F.array_join(F.filter(found, lambda line: ~_bad_line(line)), "\n").alias("clean_text"),
         F.char_length(F.array_join(found, "\n")).alias("length")))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept"]
-    measured = docs.drop(*added, "line_measures", "word_measures").withColumns({
-        "word_measures": measures, "line_measures": cleaned,
-        "word_chars": (F.char_length(text) - _without(text, SPACES)).cast("long"), "n_symbols": _without(text, SYMBOLS).cast("long")})
+    # The document's own columns travel in one, where their names meet no others.
+    own = F.struct(*[c for c in docs.columns if c.lower() not in added])
+    measured = docs.select(own.alias("document"), measures.alias("word_measures"), cleaned.alias("line_measures"),
+                           (F.char_length(text) - _without(text, SPACES)).cast("long").alias("word_chars"), _without(text, SYMBOLS).cast("long").alias("n_symbols"))
     n_words, repeated = F.col("word_measures.n_words"), F.col("word_measures.n_repeat_words")
     failed = (n_words < least_words) | (repeated > most_repeated * n_words)
     lost = 1 - F.char_length("line_measures.clean_text") / F.greatest(F.col("line_measures.length"), F.lit(1))
     return measured.select(
-        *[c for c in docs.columns if c.lower() not in added], n_words.alias("n_words"), "word_chars", "n_symbols",
+        "document.*", n_words.alias("n_words"), "word_chars", "n_symbols",
         F.col("line_measures.n_dup_lines").alias("n_dup_lines"), repeated.alias("n_repeat_words"), failed.alias("base_failed"),
         F.col("line_measures.clean_text").alias("clean_text"), (~failed & (lost <= most_lost)).alias("kept"))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import use_small_batches
+from tallyhouse.llm.storage import some_rows, use_small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -215,9 +215,9 @@ def fit_tagger(texts: Sequence[str], windows: int = 800, width: int = 40, steps:
 
 
 def fit_tagger_on(docs: DataFrame, fit_rows: int = 400) -> SecretTagger:
-    """Fit on at most `fit_rows` texts, the first in the order of a hash, with up to 5000 characters from the middle of each."""
+    """Fit on at most `fit_rows` texts, chosen by hashes of ``doc_id`` and text, with up to 5000 characters from the middle of each."""
     middle = F.substring("text", F.greatest(F.lit(1), F.char_length("text") / 2 - 2500).cast("int"), F.lit(5000))
-    sample = docs.select(middle.alias("part"), F.xxhash64("text").alias("hash")).where("part is not null").orderBy("hash", "part").limit(fit_rows)
+    sample = some_rows(docs, "doc_id", fit_rows, docs.count()).select(middle.alias("part"), F.xxhash64("text").alias("hash")).where("part is not null").orderBy("hash", "part").limit(fit_rows)
     return fit_tagger([r.part for r in sample.collect()])
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -33,6 +34,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def some_rows(df: DataFrame, key: str, wanted: int, total: int) -> DataFrame:
+    """About twice `wanted` of the `total` rows of `df`, the same on each run, chosen by a hash of `key`.
+
+    A sample that is sorted and limited starts from these, so that no task or
+    driver gets more rows as the table grows.
+    """
+    return df.where(F.xxhash64(F.lit(7), key).bitwiseAND(F.lit(2 ** 40 - 1)) < min(1.0, (2 * wanted + 50) / max(total, 1)) * 2 ** 40)
+
+
 def use_small_batches(spark: SparkSession, rows: int = 500) -> None:
     """Hand at most `rows` rows at a time to Python, as texts can be long; a smaller setting stays."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import stored, use_small_batches
+from tallyhouse.llm.storage import some_rows, stored, use_small_batches
 
 #: Words that name groups of people; words of one row stand in for each other.
 IDENTITY_TERMS = (
@@ -24,8 +24,8 @@ IDENTITY_TERMS = (
 WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of words that count as features of their own, for inflected and compound forms.
 STEMS = (4, 5)
-#: How surely a feature must go with the label (chi-square, one degree of freedom), in how many texts, and features at most.
-LEAST_CHI_SQUARE, LEAST_ROWS, MOST_FEATURES = 20.0, 4, 5000
+#: How surely a feature must go with the label (chi-square, one degree of freedom), and in how many texts.
+LEAST_CHI_SQUARE, LEAST_ROWS = 20.0, 4
 
 
 def features_of(text: str | None) -> set[str]:
@@ -99,18 +99,24 @@ def _featurizer(terms, known: dict[str, int] | None) -> Callable[[Iterator[pa.Re
     return featurize
 
 
-def fit_toxicity(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fit_rows: int = 20_000) -> ToxicityModel:
-    """Learn from at most `fit_rows` rows of `labelled` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fit_rows: int = 20_000,
+                 most_features: int = 5000) -> ToxicityModel:
+    """Learn from at most `fit_rows` of the `docs` (``doc_id``, ``text``) that `labels` (``doc_id``, ``toxic`` 0 or 1) cover.
 
-    Rows are taken in the order of a hash of their id; null labels are left
-    out.  Each text is also shown with its identity terms swapped, and changes
+    Ids are chosen first, in the order of their hash, and only their texts are
+    moved.  Null ids and labels are left out; of repeated ids, each label counts
+    once, with the smallest text.  The `most_features` words that go best with
+    the labels are learnt.  Each text is also shown with its identity terms swapped, and changes
     of its score are penalised.  Without rows of both labels, every text gets
     the share of toxic rows, or zero.
     """
-    use_small_batches(labelled.sparkSession)
-    order = F.xxhash64("doc_id", "text")
-    sample = stored(labelled.where(F.col("toxic").isin(0, 1)).orderBy(order).limit(fit_rows)
-                    .select(F.col("toxic").cast("int").alias("toxic"), "text").repartition(16), "toxicity-sample")
+    use_small_batches(docs.sparkSession)
+    known = stored(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+                   .join(docs.select("doc_id"), "doc_id", "left_semi").distinct(), "labelled-ids")
+    chosen = some_rows(known, "doc_id", fit_rows, known.count()).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(fit_rows)
+    # At most `fit_rows` ids are broadcast.
+    sample = stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+                    .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("toxic", "text").repartition(16), "toxicity-sample")
     toxic, rows = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if toxic in (0, rows):
         return ToxicityModel({}, 500.0 if toxic else -500.0)
@@ -120,7 +126,7 @@ def fit_toxicity(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_
     chi_square = rows * (a * rows - n * toxic) ** 2 / (n.cast("double") * toxic * (rows - toxic) * (rows - n))
     chosen = (present.groupBy("feature").agg(n.alias("n"), chi_square.alias("chi_square"))
               .where(F.col("n").between(LEAST_ROWS, rows - 1) & (F.col("chi_square") >= LEAST_CHI_SQUARE))
-              .orderBy(F.desc("chi_square"), "feature").limit(MOST_FEATURES).collect())
+              .orderBy(F.desc("chi_square"), "feature").limit(most_features).collect())
     known = {r.feature: k for k, r in enumerate(chosen)}
     shown = sample.mapInArrow(_featurizer(terms, known), "toxic int, own array<int>, other array<int>").collect()
     weights, base = fit_weights(sorted((r.toxic, list(r.own), list(r.other)) for r in shown), len(known))

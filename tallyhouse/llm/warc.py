@@ -265,7 +265,9 @@ def archive_pages(pages: DataFrame, path: str, shared_from: int = 1000) -> None:
     shared = (page.where("payload_key is not null").groupBy("payload_key")
               .agg(F.max("page_id").alias("full_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     revisit = F.col("full_id").isNotNull() & ~F.col("full_id").eqNullSafe(F.col("page_id"))
-    (page.join(shared, "payload_key", "left").select(
+    # Small pages have no key; joined, they would all meet in one task.
+    large = page.where("payload_key is not null").join(shared, "payload_key", "left")
+    (large.unionByName(page.where("payload_key is null").withColumn("full_id", F.lit(None).cast("long"))).select(
         F.format_string("urn:page:%d", "page_id").alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.made_up import DOCS, groups, words
+from tallyhouse.llm import embeddings
 from tallyhouse.llm.embeddings import cells_each, fit_centres, near_duplicate_vectors, unit_rows
 from tallyhouse.llm.mixing import mix_sources, nearest_subset, shared_targets
 from tallyhouse.llm.packing import pack_documents
@@ -54,6 +55,8 @@ def test_mix_meets_its_targets_again_and_again(spark):
         return sorted((r.doc_id or -1, r.copies) for r in frame.select("doc_id", "copies").collect())
 
     assert chosen(mix) == chosen(mix_sources(docs.repartition(7))) and mix_sources(docs.limit(0)).count() == 0
+    named = docs.limit(20).withColumns({c: F.lit(c) for c in ("length", "documents", "rounds", "slot", "in_slot", "mix_slot", "document")})
+    assert mix_sources(named).select("rounds", "slot", "mix_slot", "document").distinct().collect() == [("rounds", "slot", "mix_slot", "document")]
 
 
 @pytest.mark.parametrize("block", [2000, 20])
@@ -92,6 +95,20 @@ def test_close_vectors_share_a_cell_among_hundreds():
     assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() > 0.99
 
 
+def test_links_among_many_cells(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    bases = rng.normal(size=(3000, 32))
+    close = bases[:600] + rng.normal(size=(600, 32)) * 0.2
+    vectors = np.concatenate([bases, close])
+    # 36 cells of a hundred vectors.
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 100)
+    rows = [(k, v.tolist(), "a") for k, v in enumerate(vectors)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).toPandas().sort_values("vec_id")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert want.sum() > 900 and (got.n_links <= want).all() and got.n_links.sum() >= 0.99 * want.sum()
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = first = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
