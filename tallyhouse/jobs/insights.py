@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import common
+from tallyhouse.operators import histories
 from tallyhouse.operators import insights as ops
+from tallyhouse.operators.star import with_name_key
+from tallyhouse.schemas import DETAIL_FIRST_YEAR, DETAIL_LAST_YEAR, EXPANSION_CAP
 
 
 def _national(spark: SparkSession, data_dir: str, scope: str):
@@ -76,3 +79,51 @@ def region_gender_year_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region x gender x year 1910-2018 with its births, zero where none."""
     reg = common.both_loads(spark, data_dir, "region_gender_year_grid")[2]
     return ops.region_gender_year_grid(reg.fact, common.lookup_table(spark, data_dir))
+
+
+def birth_year_quartiles_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years by which a quarter, half and three quarters of a name's bearers were born."""
+    return histories.birth_year_quartiles(_national(spark, data_dir, "birth_year_quartiles_by_name").fact)
+
+
+def name_usage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of years in which each name was given."""
+    return histories.usage_spells(_national(spark, data_dir, "name_usage_spells").fact)
+
+
+def name_diversity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many names cover half of all births of each year and gender."""
+    return histories.diversity_by_year(_national(spark, data_dir, "name_diversity_by_year").fact)
+
+
+def leading_gender_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that went from mostly one gender to mostly the other, with the decade."""
+    return histories.leading_gender_changes(_national(spark, data_dir, "leading_gender_changes").fact)
+
+
+def name_spread_across_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each name was first given, and when most regions had taken it up."""
+    reg = common.both_loads(spark, data_dir, "name_spread_across_regions")[2]
+    return histories.spread_across_regions(reg.fact, reg.lookup)
+
+
+def distinctive_region_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The names that each region favours most in a decade, compared with all regions."""
+    return histories.distinctive_names(common.both_loads(spark, data_dir, "distinctive_region_names")[2].fact, k)
+
+
+def region_naming_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two regions name their children."""
+    return histories.naming_similarity(common.both_loads(spark, data_dir, "region_naming_similarity")[2].fact)
+
+
+def births_cut_by_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region counts of 1966-2015 too large to be expanded whole, with the births cut off."""
+    fact = common.both_loads(spark, data_dir, "births_cut_by_cap")[2].fact
+    return histories.births_cut_by_cap(fact, DETAIL_FIRST_YEAR, DETAIL_LAST_YEAR, EXPANSION_CAP)
+
+
+def suggest_names_for_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name that the region fact drops, the known name it most likely misspells."""
+    _, nat, reg = common.both_loads(spark, data_dir, "suggest_names_for_dropped_rows")
+    return histories.suggested_names(with_name_key(reg.dropped), nat.dimension)
