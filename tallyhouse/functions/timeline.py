@@ -63,6 +63,17 @@ def yearly_boundaries(
     return [dt.datetime(y, 1, 1) for y in range(first_year, last_year + 1)]
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A literal without time zone.  It is made from text: a datetime would pass through the zones of Python and the session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The full hour of a timestamp without time zone, in any session time zone."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def range_partition_no(ts: Column | str, boundaries: list[dt.datetime] | None = None) -> Column:
     """Partition number of a value under right-closed range boundaries.
 
@@ -74,7 +85,7 @@ def range_partition_no(ts: Column | str, boundaries: list[dt.datetime] | None =
     c = _col(ts)
     total = F.lit(1)
     for b in bounds:
-        total = total + (c >= F.lit(b).cast("timestamp_ntz")).cast("int")
+        total = total + (c >= ntz(b)).cast("int")
     return F.when(c.isNotNull(), total).cast("int")
 
 

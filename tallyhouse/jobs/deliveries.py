@@ -9,6 +9,7 @@ from tallyhouse.functions.names import name_key
 from tallyhouse.jobs import common
 from tallyhouse.jobs.inputs import listed_region_rows
 from tallyhouse.operators import deliveries as ops
+from tallyhouse.plans.versions import build_region_count_history
 
 REPEAT_COLUMNS = ["file_name", "region_code", "gender", "birth_year", "first_name", "name_count", "received_at"]
 
@@ -50,3 +51,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     r = common.region_landing(spark, data_dir).select(
         F.lit("region_counts").alias("source"), "file_name", "first_name", "name_count", "received_at")
     return ops.late_rows(y.unionByName(r))
+
+
+def region_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each region count with its period of validity."""
+    wh = common.warehouse(spark, data_dir, "region_count_history")
+    return build_region_count_history(wh, common.region_landing(spark, data_dir), common.lookup_table(spark, data_dir))

@@ -10,9 +10,12 @@ from tallyhouse.operators.numbering import assign_surrogate_keys, global_row_num
 from tallyhouse.operators.relational import clustered, first_n
 from tallyhouse.operators.star import key_lookup, key_misses, lifetime_summary, with_name_key
 from tallyhouse.plans import audit
-from tallyhouse.plans.national import NATIONAL_FACT_TABLE, load_national_warehouse as _load_national
+from tallyhouse.plans.national import NATIONAL_FACT_TABLE, year_file_units
+from tallyhouse.plans.national import load_national_warehouse as _load_national
+from tallyhouse.plans.regional import region_file_units
 from tallyhouse.plans.upsert import merge_report_year
 from tallyhouse.schemas import (
+    AUDIT_COLUMNS,
     FIRST_REPORT_YEAR,
     LAST_REPORT_YEAR,
     NATIONAL_FACT_COLUMNS,
@@ -20,6 +23,7 @@ from tallyhouse.schemas import (
     REGION_LANDING_COLUMNS,
 )
 from tallyhouse.sources.landing import region_file_rows, yearly_file_rows
+from tallyhouse.sources.lookup import region_lookup
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -125,21 +129,15 @@ def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.replace("name_by_year_state_clustered", clustered(reg.fact, keys))
 
 
-def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh audit log of every national and region file, in load order."""
-    from tallyhouse.plans.national import year_file_units
-    from tallyhouse.plans.regional import region_file_units
-    from tallyhouse.sources.lookup import region_lookup
-
-    wh = common.warehouse(spark, data_dir, "load_audit_log")
-    years = year_file_units(common.yearly_landing(spark, data_dir), FIRST_REPORT_YEAR, LAST_REPORT_YEAR)
-    codes = region_file_units(common.region_landing(spark, data_dir),
-                              region_lookup(common.lookup_table(spark, data_dir)))
+def record_file_loads(wh: Warehouse, yearly: DataFrame, regional: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Append one audit row for every national and region file, in load order; returns these rows and leaves earlier ones alone."""
+    years = year_file_units(yearly, FIRST_REPORT_YEAR, LAST_REPORT_YEAR)
+    codes = region_file_units(regional, region_lookup(lookup))
     units = [(f"names_{y}", i, n) for i, (y, n) in enumerate(years)]
     units += [(c, len(units) + i, n) for i, (c, n) in enumerate(codes)]
-    audit.reset(wh)
-    audit.record(wh, spark.createDataFrame(units, "unit string, unit_order int, row_count long"))
-    return wh.read(audit.AUDIT_TABLE).select("log_id", "log_date", "log_entry", "row_count")
+    first = audit.next_log_id(wh)
+    audit.record(wh, wh.spark.createDataFrame(units, "unit string, unit_order int, row_count long"), start_id=first)
+    return wh.read(audit.AUDIT_TABLE).where(F.col("log_id") >= first).select(*AUDIT_COLUMNS)
 
 
 def upsert_new_report_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +148,8 @@ def upsert_new_report_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = common.warehouse(spark, data_dir, "upsert_new_report_year")
     common.national(spark, data_dir, wh)
-    return merge_report_year(wh, common.yearly_landing(spark, data_dir), LAST_REPORT_YEAR + 1).dimension
+    return merge_report_year(wh, common.yearly_landing(spark, data_dir), LAST_REPORT_YEAR + 1).dimension.select(
+        "first_name_id", "name_key", "first_name", "name_length", "first_report_year", "last_report_year", "total_name_count")
 
 
 # Collation of a host database that compares names ignoring case and

@@ -46,13 +46,6 @@ def record(warehouse: Warehouse, units: DataFrame, version: str = AUDIT_VERSION,
     return rows
 
 
-def reset(warehouse: Warehouse) -> None:
-    """Empty the audit table."""
-    spark = warehouse.spark
-    empty = spark.createDataFrame([], "log_id int, log_date timestamp_ntz, log_entry string, row_count bigint")
-    warehouse.replace(AUDIT_TABLE, empty)
-
-
 def record_message(warehouse: Warehouse, messages: DataFrame, version: str = AUDIT_VERSION) -> DataFrame:
     """Append free-text entries (column ``unit``) with no row count."""
     units = messages.select("unit", F.lit(0).alias("unit_order"), F.lit(None).cast("long").alias("row_count"))

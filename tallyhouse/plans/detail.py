@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timeline import birth_stamp, partition_no_of, range_partition_no
+from tallyhouse.functions.timeline import birth_stamp, ntz, partition_no_of, range_partition_no
 from tallyhouse.operators.expand import DEFAULT_CHUNK_ROWS, capped_count
 from tallyhouse.operators.numbering import global_row_number_cached, partitions_for
 from tallyhouse.operators.quality import IntegrityError, assert_unique_ids
@@ -175,17 +175,17 @@ def in_id_order(numbered: DataFrame, start: int, births: int, parts: int) -> Dat
 
 
 def _store(warehouse: Warehouse, numbered_and_cache: tuple[DataFrame, DataFrame], mode: str,
-           births: int, start: int) -> None:
+           births: int, start: int, table: str = DETAIL_TABLE) -> None:
     """Write the births in id order."""
     numbered, cached = numbered_and_cache
     try:
         ordered = in_id_order(numbered, start, births, _parallelism(numbered, births))
         if mode == "replace":
-            warehouse.replace(DETAIL_TABLE, ordered, partition_by=[SOURCE_YEAR])
+            warehouse.replace(table, ordered, partition_by=[SOURCE_YEAR])
         elif mode == "append":
-            warehouse.append(DETAIL_TABLE, ordered, partition_by=[SOURCE_YEAR])
+            warehouse.append(table, ordered, partition_by=[SOURCE_YEAR])
         else:
-            warehouse.overwrite_partitions(DETAIL_TABLE, ordered, partition_by=[SOURCE_YEAR])
+            warehouse.overwrite_partitions(table, ordered, partition_by=[SOURCE_YEAR])
     finally:
         cached.unpersist()
 
@@ -200,18 +200,23 @@ def _audit_years(warehouse: Warehouse, per_year: dict[int, int], years: list[int
     return None if start_id is None else start_id + len(units)
 
 
-def read_detail(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DETAIL_TABLE, DETAIL_SCHEMA).select(*DETAIL_COLUMNS)
+def read_detail(warehouse: Warehouse, table: str = DETAIL_TABLE) -> DataFrame:
+    return warehouse.read(table, DETAIL_SCHEMA).select(*DETAIL_COLUMNS)
 
 
 def build_birth_detail(warehouse: Warehouse, fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR,
-                       last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP) -> DataFrame:
-    """Replace ``birth_detail`` with the births of ``[first_year, last_year]``."""
+                       last_year: int = DETAIL_LAST_YEAR, cap: int = EXPANSION_CAP, table: str = DETAIL_TABLE) -> DataFrame:
+    """Replace ``birth_detail``, or another `table`, with the births of ``[first_year, last_year]``."""
     per_year = births_per_source_year(fact, first_year, last_year, cap)
     numbered = _numbered_detail(fact, first_year, last_year, cap, 1, per_year)
-    _store(warehouse, numbered, "replace", sum(per_year.values()), 1)
+    _store(warehouse, numbered, "replace", sum(per_year.values()), 1, table)
     _audit_years(warehouse, per_year, sorted(per_year))
-    return read_detail(warehouse)
+    return read_detail(warehouse, table)
+
+
+def build_detail_range(warehouse: Warehouse, fact: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The births of a range of years in a table of their own, which is named after the range; other tables stay as they are."""
+    return build_birth_detail(warehouse, fact, first_year, last_year, table=f"{DETAIL_TABLE}_{first_year}_{last_year}")
 
 
 def reset_birth_detail(warehouse: Warehouse) -> None:
@@ -337,6 +342,8 @@ def build_partitioned_birth_detail(warehouse: Warehouse, detail: DataFrame,
     assert_unique_ids(detail, "birth_id", "birth detail ids")
     rows = partitioned_rows(detail, boundaries).sortWithinPartitions("partition_no", "birth_id")
     warehouse.replace(PARTITIONED_TABLE, rows, partition_by=["partition_no"])
+    audit.record(warehouse, read_partitioned(warehouse).agg(F.count("*").alias("row_count"))
+                 .select(F.lit(PARTITIONED_TABLE).alias("unit"), F.lit(0).alias("unit_order"), "row_count"))
     return read_partitioned(warehouse)
 
 
@@ -356,6 +363,5 @@ def read_detail_time_range(table: DataFrame, lo: dt.datetime, hi: dt.datetime,
         return table.where(F.lit(False))
     p_lo = partition_no_of(lo, boundaries)
     p_hi = partition_no_of(hi - dt.timedelta(microseconds=1), boundaries)
-    lo_lit, hi_lit = F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
     return table.where(F.col("partition_no").between(p_lo, p_hi)
-                       & (F.col("birth_ts") >= lo_lit) & (F.col("birth_ts") < hi_lit))
+                       & (F.col("birth_ts") >= ntz(lo)) & (F.col("birth_ts") < ntz(hi)))

@@ -74,14 +74,14 @@ def load_region_warehouse(warehouse: Warehouse, landing: DataFrame, lookup: Data
     """Build and store ``region``, ``name_by_year_state``, its quarantine and dropped rows."""
     checked = region_lookup(lookup, strict=True)
     units = region_file_units(landing, checked)
-    stored_lookup = warehouse.replace(LOOKUP_TABLE, checked)
 
     # One shuffle of the delivery: the distinct rows are cached for the row
     # flags and the duplicate-key count.
-    rows = region_rows(landing, stored_lookup).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = region_rows(landing, checked).persist(StorageLevel.MEMORY_AND_DISK)
     flagged = validate_region(rows).persist(StorageLevel.MEMORY_AND_DISK)
     flagged.count()
     rows.unpersist()
+    stored_lookup = warehouse.replace(LOOKUP_TABLE, checked)
     try:
         good = flagged.where(F.size("rules") == 0)
         quarantine = warehouse.replace(REGION_QUARANTINE_TABLE,

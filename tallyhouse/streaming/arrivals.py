@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.timeline import hour_start
 from tallyhouse.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "file_arrival_hours"
@@ -19,7 +20,7 @@ AUDIT_TABLE = "file_arrival_hours"
 
 def hourly_counts(stream: DataFrame, source: str) -> DataFrame:
     return (stream.select(F.lit(source).alias("source"), "file_name",
-                          F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz").alias("hour"))
+                          hour_start("received_at").alias("hour"))
             .groupBy("source", "file_name", "hour").agg(F.count(F.lit(1)).alias("rows")))
 
 

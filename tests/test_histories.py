@@ -38,7 +38,7 @@ def test_spells(national):
 
 def test_diversity(national):
     got = {(r.report_year, r.gender): tuple(r)[2:] for r in histories.diversity_by_year(national).collect()}
-    assert got[1900, "F"] == (3, 7, 2, pytest.approx(49 / 19)) and got[1901, "F"] == (1, 2, 1, 1.0) and len(got) == 6
+    assert got[1900, "F"] == (3, 7, 2, pytest.approx(49 / 19)) and got[1901, "F"] == (1, 2, 1, 1.0) and len(got) == 7
 
 
 def test_gender_changes(national):

@@ -1,5 +1,7 @@
 """Jobs whose output is partly open: audit log, size report, new-year merge."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from tests.compare import duck
 
 
 def test_load_audit_log_numbers_every_file_in_load_order(spark, small_dir):
-    rows = loads.load_audit_log(spark, small_dir).orderBy("log_id").collect()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="audit-"))
+    landings = common.yearly_landing(spark, small_dir), common.region_landing(spark, small_dir), common.lookup_table(spark, small_dir)
+    rows = loads.record_file_loads(wh, *landings).orderBy("log_id").collect()
     con = duck(small_dir)
     years = con.sql(r"""
         SELECT CAST(substr(file_name, 4, 4) AS INTEGER) AS y, count(*) FROM yearly_counts
@@ -25,6 +29,9 @@ def test_load_audit_log_numbers_every_file_in_load_order(spark, small_dir):
     assert [r.log_id for r in rows] == list(range(1, len(want) + 1))
     assert [(r.log_entry, r.row_count) for r in rows] == want
     assert all(r.log_date is not None and r.log_date.microsecond == 0 for r in rows)
+    # A second run continues the numbers and leaves the first run's rows alone.
+    assert loads.record_file_loads(wh, *landings).agg(F.min("log_id")).first()[0] == len(want) + 1
+    assert wh.read("load_audit").where(F.col("log_id") <= len(want)).orderBy("log_id").collect() == rows
 
 
 def test_table_size_report_counts_rows_and_ranks_by_size(spark, small_dir):
