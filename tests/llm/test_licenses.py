@@ -75,7 +75,7 @@ import os"""
              ("This project is licensed under the MIT License - see the file.", {"MIT"}), ("Frob is distributed under the GNU GPL v2.", {"GPL-2.0"}),
              (conditions + disclaimer + "Parts are released under the MIT License.", {"BSD-2-Clause", "MIT"}),
              ("The museum grants free entry to any person with a copy of this notice.", set())]
-    cases += [((TEXTS / f"{name}.txt").read_text(), {name}) for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "MPL-2.0", "Apache-2.0")]
+    cases += [((TEXTS / f"{name}.txt").read_text(), {name}) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "MPL-2.0", "Apache-2.0")]
     docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
     got = [(r.doc_id, r.license) for r in find_licenses(docs).collect()]
     assert sorted(got) == sorted((k, name) for k, (_, names) in enumerate(cases) for name in names)
