@@ -2,7 +2,10 @@
 
 Tables are replaced by Spark's overwrite, appended to by Spark's append,
 and partial rewrites use dynamic partition overwrite so only the partitions
-present in the new rows are replaced.  The root is a shared folder: by
+present in the new rows are replaced.  A table that is computed from itself
+moves to a new folder instead: `prepare` writes the folder, `switch` makes
+readers use it, and a stop before that leaves the table as it was.  Earlier
+folders are not deleted.  The root is a shared folder: by
 default ``<spark.sql.warehouse.dir>/tallyhouse/<source tag>``, or the value
 of the ``spark.tallyhouse.warehouse.dir`` setting when it is set.
 """
@@ -15,9 +18,12 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_SETTING = "spark.tallyhouse.warehouse.dir"
 COMPRESSION = "zstd"
+FOLDERS_TABLE = "table_folders"
+FOLDERS_SCHEMA = "table_name string, version int, folder string"
 
 
 def _source_tag(data_dir: str) -> str:
@@ -46,18 +52,28 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        """True when the table has been written, even if it holds no rows."""
+    def _stored(self, folder: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(self.path(folder)).schema
             return True
         except AnalysisException as e:
             return "UNABLE_TO_INFER_SCHEMA" in str(e)
 
+    def _current(self, name: str) -> tuple[int, str]:
+        """How often the table has moved, and the folder that holds it now."""
+        if not self._stored(FOLDERS_TABLE):
+            return 0, name
+        moves = self.spark.read.schema(FOLDERS_SCHEMA).parquet(self.path(FOLDERS_TABLE)).where(F.col("table_name") == name)
+        return moves.agg(F.max(F.struct("version", "folder"))).first()[0] or (0, name)
+
+    def exists(self, name: str) -> bool:
+        """True when the table has been written, even if it holds no rows."""
+        return self._stored(self._current(name)[1])
+
     def read(self, name: str, schema=None) -> DataFrame:
         """The stored table; ``schema`` reads a table that may hold no files."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.path(self._current(name)[1]))
 
     def _writer(self, df: DataFrame, mode: str, partition_by: list[str] | None):
         w = df.write.mode(mode).option("compression", COMPRESSION)
@@ -71,16 +87,29 @@ class Warehouse:
         Earlier contents leave no trace.  ``df`` must not read the table
         it replaces.
         """
-        self._writer(df, "overwrite", partition_by).parquet(self.path(name))
+        self._writer(df, "overwrite", partition_by).parquet(self.path(self._current(name)[1]))
         return self.read(name, df.schema)
 
+    def prepare(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write the table's next contents, which may come from the present ones, and return them; readers still see the present ones."""
+        folder = f"{name}_{self._current(name)[0] + 1}"
+        self._writer(df, "overwrite", partition_by).parquet(self.path(folder))
+        return self.spark.read.schema(df.schema).parquet(self.path(folder))
+
+    def switch(self, *names: str) -> None:
+        """Let readers of these tables see what `prepare` wrote, all at once."""
+        versions = [(name, self._current(name)[0] + 1) for name in names]
+        moves = [(name, version, f"{name}_{version}") for name, version in versions]
+        # One file, which appears whole or not at all.
+        self._writer(self.spark.createDataFrame(moves, FOLDERS_SCHEMA).coalesce(1), "append", None).parquet(self.path(FOLDERS_TABLE))
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        self._writer(df, "append", partition_by).parquet(self.path(name))
+        self._writer(df, "append", partition_by).parquet(self.path(self._current(name)[1]))
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions that occur in ``df``; others stay."""
         (self._writer(df, "overwrite", partition_by)
-         .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path(self._current(name)[1])))
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

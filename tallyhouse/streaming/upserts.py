@@ -1,16 +1,11 @@
-"""Latest-wins upserts of streamed count rows into partitioned state tables.
-
-Each micro-batch is merged by ``foreachBatch``.  The state table holds, per
-key, every distinct good row at the latest arrival time seen so far (one
-row, unless distinct rows tie).  A batch touches only the state partitions
-of its own rows (regions for region lines, which arrive file by file;
-report years for national lines): those partitions are read, the batch's
-keys are merged, the result is checkpointed to cut the lineage to the files
-being replaced, and written back with dynamic partition overwrite.  Merging is idempotent -- a
-replayed batch gives the same state -- so a restart from the stream
-checkpoint neither loses nor double counts rows.  Rows breaking a
-single-row rule are written to a quarantine table partitioned by batch id,
-which a replay overwrites.
+"""Latest-wins upserts of streamed count rows.
+
+Each micro-batch only adds a partition under its own id: its good lines go to
+a state table, the others to a quarantine table.  A batch that is replayed
+after a stop overwrites its own partition, so nothing is lost or counted twice.
+When the stream has caught up, the state is reduced to the latest lines of each
+key in a new folder, and readers are switched to it in one step.  A state table
+belongs to one stream checkpoint, whose batch ids it uses.
 """
 
 from __future__ import annotations
@@ -18,94 +13,70 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.validation import single_row_rules
-from tallyhouse.sources.warehouse import Warehouse, checkpoint_dir
+from tallyhouse.sources.warehouse import Warehouse
+
+REDUCED = -1
 
 
 @dataclass
 class UpsertSpec:
-    """What to merge: key columns (expressions with names), validity rules, the partition column."""
+    """What to merge: key columns with their expressions, validity rules, and the tables that hold the lines."""
 
-    key: list[tuple[str, object]]
+    key: dict[str, Column]
     required: list[str]
     widths: dict[str, int]
-    partition_col: str
     state_table: str
     quarantine_table: str
 
+    @property
+    def tied_table(self) -> str:
+        return f"{self.quarantine_table}_ties"
+
 
-def _ensure_checkpoint_dir(wh: Warehouse) -> None:
-    if checkpoint_dir(wh.spark) is None:
-        wh.spark.sparkContext.setCheckpointDir(wh.path("_checkpoints"))
+def latest_rows(rows: DataFrame, key_names: list[str]) -> DataFrame:
+    """Per key, all distinct rows at its latest ``received_at``."""
+    latest = rows.groupBy(*key_names).agg(F.max("received_at").alias("received_at"))
+    return rows.join(latest, [*key_names, "received_at"], "left_semi").distinct()
 
 
-def merge_latest(state: DataFrame | None, batch: DataFrame, key_names: list[str]) -> DataFrame:
-    """Per key, all distinct rows at the latest ``received_at`` of state and batch together."""
-    rows = batch if state is None else state.unionByName(batch)
-    rows = rows.distinct()
-    latest = rows.groupBy(*key_names).agg(F.max("received_at").alias("_latest"))
-    return (rows.join(latest, key_names)
-            .where(F.col("received_at") == F.col("_latest")).drop("_latest"))
+def split_ties(state: DataFrame, key_names: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that win their keys, and the rows of keys whose latest time is shared by differing rows."""
+    tied = state.groupBy(*key_names).agg(F.count("*").alias("rows")).where("rows > 1")
+    return state.join(tied, key_names, "left_anti"), state.join(tied, key_names, "left_semi")
 
 
-def upsert_batch(wh: Warehouse, spec: UpsertSpec, batch: DataFrame, batch_id: int,
-                 on_partitions: Callable[[DataFrame, list], None] | None = None,
-                 before_merge: Callable[[DataFrame | None, DataFrame], None] | None = None) -> None:
-    """Merge one micro-batch of already selected rows into the state table.
+def upsert_stream(wh: Warehouse, spec: UpsertSpec, stream: DataFrame, select: Callable[[DataFrame], DataFrame],
+                  checkpoint_location: str) -> DataFrame:
+    """Take in all lines available now; return the winning row of each key.
 
-    Only the state partitions the batch touches are read, and within them
-    only the keys of the batch change: the other rows are carried over.
-    ``before_merge`` sees the affected state rows before and after the
-    merge, ahead of any state write; ``on_partitions`` sees the rewritten
-    partitions.
+    `select` picks the lines of a batch that take part.  Keys whose latest time is
+    shared by differing lines have no winner; these lines are kept in
+    ``<quarantine table>_ties`` until a later line settles their key.
     """
-    _ensure_checkpoint_dir(wh)
-    extra = [e.alias(n) for n, e in spec.key if n not in batch.columns]
-    keyed = batch.select("*", *extra)
-    flagged = keyed.withColumn("rules", single_row_rules(spec.required, spec.widths))
-    bad = flagged.where(F.size("rules") > 0).select("*", F.lit(batch_id).alias("batch_id"))
-    wh.overwrite_partitions(spec.quarantine_table, bad, ["batch_id"])
-    good = flagged.where(F.size("rules") == 0).drop("rules")
-    touched = [r[0] for r in good.select(spec.partition_col).distinct().collect()]
-    if not touched:
-        return
-    key_names = [n for n, _ in spec.key]
-    batch_keys = good.select(*key_names).distinct()
-    part_state = affected = rest = None
-    if wh.exists(spec.state_table):
-        part_state = (wh.read(spec.state_table).where(F.col(spec.partition_col).isin(touched))
-                      .select(*good.columns))
-        affected = part_state.join(batch_keys, key_names, "left_semi")
-        rest = part_state.join(batch_keys, key_names, "left_anti")
-    merged = merge_latest(affected, good, key_names)
-    if before_merge is not None:
-        before_merge(affected, merged)
-    rows = merged if rest is None else rest.unionByName(merged)
-    rewritten = rows.checkpoint(eager=True)
-    wh.overwrite_partitions(spec.state_table, rewritten, [spec.partition_col])
-    if on_partitions is not None:
-        on_partitions(rewritten, touched)
-
-
-def winners(state: DataFrame, key_names: list[str]) -> DataFrame:
-    """State rows of keys with exactly one distinct row at the latest time."""
-    counts = state.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_rows"))
-    return state.join(counts.where(F.col("_rows") == 1).drop("_rows"), key_names, "left_semi")
-
-
-def tied_keys(state: DataFrame, key_names: list[str]) -> DataFrame:
-    """Keys whose latest arrival time is shared by distinct good rows: quarantined."""
-    return state.groupBy(*key_names).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-
-
-def run_to_end(stream: DataFrame, handler, checkpoint_location: str, name: str) -> None:
-    """Process everything available now, then stop; progress is kept in the checkpoint."""
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    key_names = list(spec.key)
 
+    def judged(rows: DataFrame) -> DataFrame:
+        return select(rows).withColumns(spec.key).withColumn("rules", single_row_rules(spec.required, spec.widths))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = judged(batch).withColumn("batch_id", F.lit(batch_id))
+        wh.overwrite_partitions(spec.quarantine_table, rows.where(F.size("rules") > 0), ["batch_id"])
+        good = rows.where(F.size("rules") == 0).drop("rules")
+        wh.overwrite_partitions(spec.state_table, latest_rows(good, key_names), ["batch_id"])
+
+    query = (stream.writeStream.queryName(spec.state_table).foreachBatch(handle)
+             .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
+    query.awaitTermination()
 
+    schema = judged(stream).withColumn("batch_id", F.lit(REDUCED)).schema
+    lines = wh.read(spec.state_table, schema) if wh.exists(spec.state_table) else wh.spark.createDataFrame([], schema)
+    latest = latest_rows(lines.drop("rules", "batch_id"), key_names)
+    state = wh.prepare(spec.state_table, latest.withColumn("batch_id", F.lit(REDUCED)), ["batch_id"]).drop("batch_id")
+    winning, tied = split_ties(state, key_names)
+    wh.prepare(spec.tied_table, tied)
+    wh.switch(spec.state_table, spec.tied_table)
+    return winning
