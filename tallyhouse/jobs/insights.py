@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs import common
 from tallyhouse.operators import histories
 from tallyhouse.operators import insights as ops
+from tallyhouse.operators.forecasts import forecast_counts
 from tallyhouse.operators.star import with_name_key
-from tallyhouse.schemas import DETAIL_FIRST_YEAR, DETAIL_LAST_YEAR, EXPANSION_CAP
+from tallyhouse.schemas import DETAIL_FIRST_YEAR, DETAIL_LAST_YEAR, EXPANSION_CAP, LAST_REPORT_YEAR
 
 
 def _national(spark: SparkSession, data_dir: str, scope: str):
@@ -127,3 +128,8 @@ def suggest_names_for_dropped_rows(spark: SparkSession, data_dir: str) -> DataFr
     """For each name that the region fact drops, the known name it most likely misspells."""
     _, nat, reg = common.both_loads(spark, data_dir, "suggest_names_for_dropped_rows")
     return histories.suggested_names(with_name_key(reg.dropped), nat.dimension)
+
+
+def forecast_next_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each name of the last report year will be given in the next one, with an 80% range."""
+    return forecast_counts(_national(spark, data_dir, "forecast_next_year_counts").fact, LAST_REPORT_YEAR)
