@@ -1,6 +1,6 @@
 """Column functions: name keys, synthetic birth stamps, partition numbers, messages."""
 
-from tallyhouse.functions.names import is_blank, name_key, name_length, upper_or_null
+from tallyhouse.functions.names import is_blank, name_key, name_length
 from tallyhouse.functions.timeline import (
     birth_stamp,
     births_before,
@@ -15,5 +15,5 @@ from tallyhouse.functions.messages import audit_entry, coverage_message, log_tim
 __all__ = [
     "audit_entry", "birth_stamp", "births_before", "coverage_message", "is_blank", "log_time",
     "log_time_text", "minutes_offset", "name_key", "name_length", "ntz_micros",
-    "range_partition_no", "upper_or_null", "year_start", "yearly_boundaries",
+    "range_partition_no", "year_start", "yearly_boundaries",
 ]

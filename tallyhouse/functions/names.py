@@ -29,7 +29,3 @@ def is_blank(value: Column | str) -> Column:
     """True for a missing field: null, or an empty string."""
     c = _col(value)
     return c.isNull() | (c.cast("string") == F.lit(""))
-
-
-def upper_or_null(value: Column | str) -> Column:
-    return F.upper(_col(value))

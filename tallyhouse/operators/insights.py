@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import bounded_broadcast
-
-# Largest region lookup broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def _upper_gender(df: DataFrame) -> DataFrame:
     return df.withColumn("gender", F.upper("gender"))
@@ -111,9 +106,7 @@ def births_per_region_year(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     per_name = rows.groupBy("region_code", "report_year", "name_key").agg(F.sum("name_count").alias("c"))
     agg = per_name.groupBy("region_code", "report_year").agg(F.sum("c").alias("births"),
                                                              F.count(F.lit(1)).alias("names"))
-    # The lookup has one row per region file; broadcast it only below a checked size.
-    names = bounded_broadcast(lookup.select(F.upper("region_code").alias("region_code"), "region_name"),
-                              LOOKUP_BROADCAST_ROWS)
+    names = lookup.select(F.upper("region_code").alias("region_code"), "region_name")
     return agg.join(names, "region_code", "left").select("region_code", "report_year", "region_name",
                                                           "births", "names")
 

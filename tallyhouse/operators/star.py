@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import name_key
-from tallyhouse.operators.numbering import assign_surrogate_keys, global_row_number_cached
+from tallyhouse.operators.numbering import global_row_number_cached
 
 
 def with_name_key(df: DataFrame, name_col: str = "first_name", key_col: str = "name_key") -> DataFrame:
@@ -28,7 +28,10 @@ def lifetime_summary(df: DataFrame, key: str = "name_key", year_col: str = "repo
 
 
 def name_dimension_cached(rows: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """:func:`name_dimension` and the cached rows behind its ids (release after writing)."""
+    """The name dimension of keyed count rows, and the cached rows behind its ids (release after writing).
+
+    Ids are dense and follow the order of the keys; first_name is one spelling of the key.
+    """
     summary = rows.groupBy("name_key").agg(
         F.min("first_name").alias("first_name"),
         F.min("report_year").alias("first_report_year"),
@@ -41,23 +44,6 @@ def name_dimension_cached(rows: DataFrame, num_partitions: int | None = None) ->
                         "first_report_year", "last_report_year", "total_name_count"), cached
 
 
-def name_dimension(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """The name dimension of keyed count rows, with dense ids in key order.
-
-    Columns: first_name_id, first_name (one spelling of the key), name_key,
-    name_length, first_report_year, last_report_year, total_name_count.
-    """
-    summary = rows.groupBy("name_key").agg(
-        F.min("first_name").alias("first_name"),
-        F.min("report_year").alias("first_report_year"),
-        F.max("report_year").alias("last_report_year"),
-        F.sum(F.col("name_count").cast("long")).alias("total_name_count"),
-    ).withColumn("name_length", F.length("name_key"))
-    keyed = assign_surrogate_keys(summary, "name_key", "first_name_id", num_partitions=num_partitions)
-    return keyed.select("first_name_id", "first_name", "name_key", "name_length",
-                        "first_report_year", "last_report_year", "total_name_count")
-
-
 def key_lookup(rows: DataFrame, dim: DataFrame, key: str = "name_key", id_col: str = "first_name_id") -> DataFrame:
     """Attach the dimension id of each row's key; rows without a match are dropped.
 

@@ -18,11 +18,10 @@ from tallyhouse.sources.landing import (
     yearly_file_rows,
 )
 from tallyhouse.sources.lookup import check_region_lookup, region_lookup
-from tallyhouse.sources.numbers import number_series
 from tallyhouse.sources.warehouse import Warehouse
 
 __all__ = [
-    "MissingSourceFile", "Warehouse", "check_region_lookup", "number_series",
+    "MissingSourceFile", "Warehouse", "check_region_lookup",
     "read_region_csv", "read_yearly_csv", "region_file_rows", "region_files_listed",
     "region_lookup", "tag_source_year", "unlisted_region_files", "yearly_file_rows",
 ]

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import bounded_broadcast
 from tallyhouse.schemas import (
     FIRST_REPORT_YEAR,
     LAST_REPORT_YEAR,
@@ -24,8 +23,6 @@ from tallyhouse.schemas import (
 YEARLY_FILE_PATTERN = r"^yob([0-9]{4})\.txt$"
 # Suffix of a region file name after its region code.
 REGION_FILE_SUFFIX = ".TXT"
-# Upper bound on lookup rows that may be broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
 
 
 class MissingSourceFile(RuntimeError):
@@ -80,11 +77,9 @@ def region_files_listed(lookup: DataFrame) -> DataFrame:
 def region_file_rows(landing: DataFrame, lookup: DataFrame, require_all: bool = True) -> DataFrame:
     """Lines of the region files the lookup names; unlisted files are ignored.
 
-    The lookup holds one row per region file, so it is broadcast after a
-    size check.  With ``require_all`` a listed code without any line fails.
+    With ``require_all`` a listed code without any line fails.
     """
-    listed = bounded_broadcast(region_files_listed(lookup), LOOKUP_BROADCAST_ROWS)
-    rows = landing.join(listed, "file_name", "left_semi")
+    rows = landing.join(region_files_listed(lookup), "file_name", "left_semi")
     if require_all:
         present = landing.select("file_name").distinct()
         missing = [r[0] for r in region_files_listed(lookup).join(present, "file_name", "left_anti")
@@ -96,8 +91,7 @@ def region_file_rows(landing: DataFrame, lookup: DataFrame, require_all: bool =
 
 def unlisted_region_files(landing: DataFrame, lookup: DataFrame) -> DataFrame:
     """Region files present in the delivery that the lookup does not name, with their line counts and first and last arrival."""
-    listed = bounded_broadcast(region_files_listed(lookup).select("file_name"), LOOKUP_BROADCAST_ROWS)
-    return (landing.join(listed, "file_name", "left_anti")
+    return (landing.join(region_files_listed(lookup), "file_name", "left_anti")
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("first_received_at"),
                                       F.max("received_at").alias("last_received_at")))
 
