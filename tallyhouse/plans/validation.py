@@ -9,7 +9,7 @@ empty list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import rule_flags
@@ -32,12 +32,10 @@ def flag_rows(rows: DataFrame, required: list[str], widths: dict[str, int],
               key_cols: list[str]) -> DataFrame:
     """``rows`` (already distinct) with a ``rules`` column; see module doc."""
     flagged = rows.withColumn("rules", single_row_rules(required, widths))
-    passing = flagged.where(F.size("rules") == 0)
-    dup_keys = (passing.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .where(F.col("_copies") > 1).select(*key_cols, F.lit(True).alias("_dup")))
-    joined = flagged.join(dup_keys, key_cols, "left")
-    dup_rule = F.when(F.col("_dup") & (F.size("rules") == 0), F.array(F.lit("duplicate_key")))
-    return joined.withColumn("rules", F.coalesce(dup_rule, F.col("rules"))).drop("_dup")
+    passing = F.count_if(F.size("rules") == 0).over(Window.partitionBy(*key_cols))
+    repeated = flagged.withColumn("_copies", passing)
+    dup_rule = F.when((F.col("_copies") > 1) & (F.size("rules") == 0), F.array(F.lit("duplicate_key")))
+    return repeated.withColumn("rules", F.coalesce(dup_rule, F.col("rules"))).drop("_copies")
 
 
 def quarantine_rows(flagged: DataFrame, source: str, columns: list[str]) -> DataFrame:

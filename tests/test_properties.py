@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import detail as plan
+from tallyhouse.plans import regional
 
 FACT_SCHEMA = ("report_year int, region_code string, first_name_id int, name_key string, gender string, "
                "name_count int")
@@ -83,3 +84,13 @@ def test_births_are_stored_in_equal_id_ranges_and_never_joined(spark):
     tasks = (plan.in_id_order(births, 1, 400_000, 8).groupBy(F.spark_partition_id().alias("task"))
              .agg(F.count("*").alias("rows"), F.min("birth_id").alias("lo"), F.max("birth_id").alias("hi")).collect())
     assert sorted((t.lo, t.hi, t.rows) for t in tasks) == [(k * 50_000 + 1, (k + 1) * 50_000, 50_000) for k in range(8)]
+
+
+def test_repeated_lines_and_keys_take_one_shuffle(spark):
+    lines = spark.createDataFrame([("QA.TXT", "QA", "F", 2000, "Ada", 5)] * 2, "file_name string, region_code string, gender string, birth_year int, first_name string, name_count int")
+    lookup = spark.createDataFrame([("QA", "One")], "region_code string, region_name string")
+    landing = lines.withColumn("received_at", F.lit("2020-01-01").cast("timestamp_ntz"))
+    flagged = regional.validate_region(regional.region_rows(landing, lookup))
+    assert flagged.count() == 1
+    text = _plan_text(flagged).split("== Initial Plan ==")[0]
+    assert sum("hashpartitioning(" in line and "name_key" in line for line in text.splitlines()) == 1
