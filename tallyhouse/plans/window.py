@@ -61,7 +61,7 @@ def roll_birth_detail(warehouse: Warehouse, fact: DataFrame, last_loaded_year: i
         top = max(read_window(warehouse, name).agg(F.max("birth_id")).first()[0] or 0 for name in (PARTITIONED_TABLE, ARCHIVE_TABLE))
         births, cached = numbered_births(fact, first_year, last_year, start=top + 1)
         added = f"{PARTITIONED_TABLE}_{first_year}_{last_year}"
-        warehouse.replace(added, partitioned_rows(births).sortWithinPartitions("partition_no", "birth_id"), partition_by=["partition_no"])
+        warehouse.replace(added, partitioned_rows(births), partition_by=["partition_no"])
         cached.unpersist()
         table += [(version, PARTITIONED_TABLE, added, kept, LAST_PARTITION, last_year), (version, ARCHIVE_TABLE, added, 1, kept - 1, last_year)]
     if leaving:

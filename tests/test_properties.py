@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import detail as plan
 from tallyhouse.plans import regional
+from tallyhouse.sources.warehouse import Warehouse
 
 FACT_SCHEMA = ("report_year int, region_code string, first_name_id int, name_key string, gender string, "
                "name_count int")
@@ -86,6 +87,17 @@ def test_births_are_stored_in_equal_id_ranges_and_never_joined(spark):
     assert sorted((t.lo, t.hi, t.rows) for t in tasks) == [(k * 50_000 + 1, (k + 1) * 50_000, 50_000) for k in range(8)]
 
 
+def test_births_are_neither_shuffled_nor_sorted(spark, tmp_path):
+    fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 150_000), (1967, "AB", 2, "n2", "M", 7)], FACT_SCHEMA)
+    above = _plan_text(plan.numbered_births(fact, 1966, 1967, num_partitions=4)[0]).split("Generate")[0]
+    assert "Exchange" not in above and "Sort" not in above
+    wh = Warehouse(spark, str(tmp_path))
+    plan.build_partitioned_birth_detail(wh, plan.build_birth_detail(wh, fact, 1966, 1967))
+    # Two tasks or more write the births of 1966, each its own part.
+    parts = wh.read(plan.DETAIL_TABLE).groupBy(F.input_file_name()).count().collect()
+    assert len(parts) >= 3 and max(p["count"] for p in parts) <= 2 * plan.DEFAULT_CHUNK_ROWS
+
+
 def test_repeated_lines_and_keys_take_one_shuffle(spark):
     lines = spark.createDataFrame([("QA.TXT", "QA", "F", 2000, "Ada", 5)] * 2, "file_name string, region_code string, gender string, birth_year int, first_name string, name_count int")
     lookup = spark.createDataFrame([("QA", "One")], "region_code string, region_name string")
