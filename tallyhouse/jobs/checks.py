@@ -14,7 +14,7 @@ from tallyhouse.functions.timeline import range_partition_no
 from tallyhouse.jobs import common
 from tallyhouse.jobs.inputs import listed_region_rows
 from tallyhouse.operators.births import positive_counts
-from tallyhouse.operators.quality import check_columns, check_foreign_key, check_predicate, check_unique, raise_if_any
+from tallyhouse.operators.quality import check_columns, check_foreign_key, check_predicate, check_unique, differing_rows, raise_if_any
 from tallyhouse.plans.national import NATIONAL_QUARANTINE_TABLE
 from tallyhouse.plans.regional import REGION_QUARANTINE_TABLE
 from tallyhouse.schemas import (
@@ -153,11 +153,12 @@ def detail_regroup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_differences(detail: DataFrame, copy: DataFrame) -> DataFrame:
     """Rows missing from or extra in the partitioned copy, and rows in the wrong partition."""
     cols = ["birth_id", "birth_ts", "region_code", "first_name_id", "gender"]
-    d = detail.select(*cols)
     c = copy.select(*cols, "partition_no")
-    missing = d.join(c, cols, "left_anti").select(F.lit("missing").alias("side"), "birth_id", "birth_ts",
-                                                   F.lit(None).cast("int").alias("partition_no"))
-    extra = c.join(d, cols, "left_anti").select(F.lit("extra").alias("side"), "birth_id", "birth_ts", "partition_no")
+    # Only id ranges that differ are compared row by row.
+    left, right = differing_rows(detail.select(*cols), c, "birth_id", cols)
+    missing = left.join(right, cols, "left_anti").select(F.lit("missing").alias("side"), "birth_id", "birth_ts",
+                                                          F.lit(None).cast("int").alias("partition_no"))
+    extra = right.join(left, cols, "left_anti").select(F.lit("extra").alias("side"), "birth_id", "birth_ts", "partition_no")
     misplaced = (c.where(~F.col("partition_no").eqNullSafe(range_partition_no("birth_ts")))
                  .select(F.lit("misplaced").alias("side"), "birth_id", "birth_ts", "partition_no"))
     return missing.unionByName(extra).unionByName(misplaced)

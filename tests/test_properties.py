@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.quality import differing_rows
 from tallyhouse.plans import detail as plan
 from tallyhouse.plans import regional
 from tallyhouse.sources.warehouse import Warehouse
@@ -98,6 +99,17 @@ def test_births_are_neither_shuffled_nor_sorted(spark, tmp_path):
     assert len(parts) >= 3 and max(p["count"] for p in parts) <= 2 * plan.DEFAULT_CHUNK_ROWS
 
 
+def test_equal_id_ranges_are_not_compared_row_by_row(spark):
+    left = spark.range(200_000).selectExpr("id as birth_id", "if(id = 7, null, id % 9) as v")
+    changed = left.withColumn("v", F.when(F.col("birth_id") == 70_000, 100).otherwise(F.col("v")))
+    a, b = differing_rows(left, left.repartition(3), "birth_id", ["birth_id", "v"])
+    assert a.count() == b.count() == 0
+    a, b = differing_rows(left, changed, "birth_id", ["birth_id", "v"])
+    assert a.count() == b.count() == 65_536 and a.exceptAll(b).count() == 1
+    twice = left.union(left.where("birth_id = 150000"))
+    assert differing_rows(left, twice, "birth_id", ["birth_id", "v"])[1].count() == 65_537
+
+
 def test_repeated_lines_and_keys_take_one_shuffle(spark):
     lines = spark.createDataFrame([("QA.TXT", "QA", "F", 2000, "Ada", 5)] * 2, "file_name string, region_code string, gender string, birth_year int, first_name string, name_count int")
     lookup = spark.createDataFrame([("QA", "One")], "region_code string, region_name string")
