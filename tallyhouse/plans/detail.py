@@ -275,22 +275,30 @@ def build_birth_detail_by_slices(warehouse: Warehouse, fact: DataFrame, first_ye
     """Append each source year in turn, ids continuing from the previous slice.
 
     Years already loaded are skipped, so a stopped run continues with the
-    next year.  Births per year and the loaded years are read once; the
+    next year.  The count rows of all years are read and ranked once; the
     next id is carried from slice to slice.
     """
     per_year = births_per_source_year(fact, first_year, last_year, cap)
     loaded = loaded_years(warehouse)
     next_id = _max_id(warehouse) + 1
     next_log = audit.next_log_id(warehouse)
-    for year in range(first_year, last_year + 1):
-        if year in loaded:
-            continue
-        births = per_year.get(year, 0)
-        if births:
-            numbered = _numbered_detail(fact, year, year, cap, next_id, {year: births})
-            _store(warehouse, numbered, "append")
-            next_id += births
-        next_log = _audit_years(warehouse, per_year, [year], start_id=next_log)
+    todo = [year for year in range(first_year, last_year + 1) if year not in loaded]
+    source, cached = ranked_sources(fact.where(F.col("report_year").isin(todo)), first_year, last_year, cap)
+    ranked = source.persist()
+    segments = level_segments(ranked).persist()
+    try:
+        assert_unique_ids(ranked, "_g", "count row ranks")
+        for year in todo:
+            births = per_year.get(year, 0)
+            if births:
+                of_year = F.col(SOURCE_YEAR) == year
+                rows = births_from_ranks(ranked.where(of_year), segments.where(of_year), {year: births}, next_id, _parallelism(fact, births))
+                warehouse.append(DETAIL_TABLE, rows, partition_by=[SOURCE_YEAR])
+                next_id += births
+            next_log = _audit_years(warehouse, per_year, [year], start_id=next_log)
+    finally:
+        for frame in (segments, ranked, cached):
+            frame.unpersist()
     if not warehouse.exists(DETAIL_TABLE):
         reset_birth_detail(warehouse)
     return read_detail(warehouse)
