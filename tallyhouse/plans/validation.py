@@ -1,4 +1,4 @@
-"""Row validation shared by the loads: single-row rules, then duplicate keys.
+"""Row validation shared by the loads: repeated lines, single-row rules, then duplicate keys.
 
 Every distinct delivered row gets ``rules``, the list of rule kinds it
 breaks: ``required`` (a required field null or empty), ``width`` (a value
@@ -9,6 +9,9 @@ empty list.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +20,24 @@ from tallyhouse.operators.quality import rule_flags
 
 def single_row_rules(required: list[str], widths: dict[str, int]) -> Column:
     flags = rule_flags(required, widths)
-    kinds = []
+    none = F.array().cast("array<string>")
+    kinds = [none]
     for kind in ("required", "width"):
         conds = [cond for _, k, cond in flags if k == kind]
         if conds:
-            hit = conds[0]
-            for c in conds[1:]:
-                hit = hit | c
-            kinds.append(F.when(hit, F.lit(kind)))
-    return F.filter(F.array(*kinds), lambda x: x.isNotNull())
+            kinds.append(F.when(reduce(or_, conds), F.array(F.lit(kind))).otherwise(none))
+    return F.concat(*kinds)
+
+
+def distinct_lines(rows: DataFrame, key_cols: list[str]) -> DataFrame:
+    """``rows`` without identical repeats, sorted by key within their partitions.
+
+    Identical lines share a rank in the order of all columns, so one sort finds
+    them; its order then serves the search for repeated keys and joins by name.
+    """
+    order = Window.partitionBy(*key_cols).orderBy(*[c for c in rows.columns if c not in key_cols])
+    return (rows.withColumn("_line", F.row_number().over(order)).withColumn("_rank", F.rank().over(order))
+            .where(F.col("_line") == F.col("_rank")).drop("_line", "_rank"))
 
 
 def flag_rows(rows: DataFrame, required: list[str], widths: dict[str, int],

@@ -3,14 +3,16 @@
 import contextlib
 import datetime as dt
 import io
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import differing_rows
+from tallyhouse.operators.star import key_lookup
 from tallyhouse.plans import detail as plan
-from tallyhouse.plans import regional
+from tallyhouse.plans import national, regional
 from tallyhouse.sources.warehouse import Warehouse
 
 FACT_SCHEMA = ("report_year int, region_code string, first_name_id int, name_key string, gender string, "
@@ -118,3 +120,22 @@ def test_repeated_lines_and_keys_take_one_shuffle(spark):
     assert flagged.count() == 1
     text = _plan_text(flagged).split("== Initial Plan ==")[0]
     assert sum("hashpartitioning(" in line and "name_key" in line for line in text.splitlines()) == 1
+
+
+def test_names_are_joined_without_dealing_the_lines_again(spark):
+    lines = [("yob2000.txt", "Ada", "F", 5)] * 3 + [("yob2000.txt", "ADA ", "f", None)] * 2 + [("yob2000.txt", None, "M", 7)] * 2 + [("yob2000.txt", "Bo", "M", 8)]
+    landing = (spark.createDataFrame(lines, "file_name string, first_name string, gender string, name_count int")
+               .withColumn("received_at", F.lit("2020-01-01").cast("timestamp_ntz")))
+    flagged = national.validate_national(national.national_rows(landing, 2000, 2000))
+    assert sorted((r.first_name or "", r.name_count or 0, r.rules) for r in flagged.collect()) == [
+        ("", 7, ["required"]), ("ADA ", 0, ["required"]), ("Ada", 5, []), ("Bo", 8, [])]
+    names = spark.createDataFrame([("ada", 1), ("bo", 2)], "name_key string, first_name_id int")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = _plan_text(key_lookup(flagged, names))
+    finally:
+        spark.conf.set(setting, before)
+    # One for the lines and one for the names.
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
