@@ -30,7 +30,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timeline import birth_stamp, ntz, partition_no_of, range_partition_no
+from tallyhouse.functions.timeline import minutes_offset, ntz, partition_no_of, range_partition_no, year_start
 from tallyhouse.operators.expand import DEFAULT_CHUNK_ROWS, capped_count
 from tallyhouse.operators.numbering import global_row_number_cached, partitions_for
 from tallyhouse.operators.quality import IntegrityError, assert_unique_ids
@@ -154,12 +154,15 @@ def births_from_ranks(ranked: DataFrame, segments: DataFrame, per_year: dict[int
     lo = F.col("_chunk") * F.lit(chunk_rows) + F.lit(1)
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows), F.col("births"))
     met = F.filter(F.slice("_segments", F.lit(1), F.col("position")), lambda s: (s["top"] >= lo) & (s["below"] < hi))
-    births = (chunks.withColumn("_s", F.explode(met)).drop("_segments")
-              .withColumn("n", F.explode(F.sequence(F.greatest(lo, F.col("_s.below") + 1), F.least(hi, F.col("_s.top"))))))
-    stamp = birth_stamp(SOURCE_YEAR, "n")
+    # What births of a piece share is worked out before it is expanded.
+    pieces = (chunks.withColumn("_s", F.explode(met)).select(
+        "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR, year_start(SOURCE_YEAR).alias("_start"), F.col("_s.level_rows").alias("_step"),
+        (base + F.col("_s.under") + F.col("rank") - F.col("_s.level_rows")).alias("_id"),
+        F.greatest(lo, F.col("_s.below") + 1).alias("_from"), F.least(hi, F.col("_s.top")).alias("_to")))
+    births = pieces.withColumn("n", F.explode(F.sequence("_from", "_to")))
+    stamp = F.timestamp_add("MINUTE", minutes_offset("n"), F.col("_start"))
     return births.select(
-        stamp.alias("birth_ts"),
-        (base + (F.col("n") - 1) * F.col("_s.level_rows") + F.col("_s.under") + F.col("rank")).alias("birth_id"),
+        stamp.alias("birth_ts"), (F.col("_id") + F.col("n") * F.col("_step")).alias("birth_id"),
         F.year(stamp).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
 
 

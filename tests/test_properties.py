@@ -139,3 +139,12 @@ def test_names_are_joined_without_dealing_the_lines_again(spark):
         spark.conf.set(setting, before)
     # One for the lines and one for the names.
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 2
+
+
+def test_what_births_share_is_worked_out_before_they_are_expanded(spark):
+    fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 30), (1967, "AB", 2, "n2", "M", 7)], FACT_SCHEMA)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plan.numbered_births(fact, 1966, 1967, num_partitions=4)[0].explain()
+    per_birth = out.getvalue().split("Generate")[0]
+    assert "timestampadd" in per_birth and "make_timestamp" not in per_birth and "element_at" not in per_birth
