@@ -13,10 +13,11 @@ the births below level n, the birth of rank k at level n gets
 
     birth_id = base(year) + S(n) + k,
 
-and ids of level n fill (base + S(n), base + S(n + 1)] without gaps.  Between
-two neighbouring distinct counts of a year M is constant and S linear, so a
-short list of such segments per year gives both, and no birth row is joined
-or compared with any other.  The task that stores a birth is plain arithmetic
+and ids of level n fill (base + S(n), base + S(n + 1)] without gaps.  S is looked
+up in a list for the first levels, where nearly every count occurs.  Above them,
+M is constant and S linear between two neighbouring distinct counts of a year, so
+a short list of such segments gives both.  No birth row is joined or compared
+with any other.  The task that stores a birth is plain arithmetic
 too: count rows are dealt in rank order, with equal numbers of births to come,
 and each task writes the births it expands.  Births are never shuffled or
 sorted, the values of neighbouring births repeat and compress well, and a year
@@ -42,6 +43,8 @@ DETAIL_TABLE = "birth_detail"
 PARTITIONED_TABLE = "birth_detail_pt"
 SOURCE_YEAR = "source_year"
 ROWS_PER_TASK = 2_000_000
+# Levels of a year for which the births below them are listed one by one.
+LISTED_LEVELS = 4096
 DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
                  "first_name_id int, name_key string, gender string, source_year int")
 PARTITIONED_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
@@ -98,15 +101,15 @@ def level_segments(ranked: DataFrame) -> DataFrame:
     On levels ``below`` + 1 .. ``births`` the same ``level_rows`` count rows
     still produce births, and the rows with smaller counts have produced
     ``under`` in total: M(n) = level_rows, S(n) = (n - 1) * level_rows + under.
-    ``position`` counts a year's segments from its lowest levels; ``rows_ahead``
-    and ``births_ahead`` belong to the count rows with larger counts.  A year of
+    ``position`` counts a year's segments above the listed levels, which share
+    position 1; ``rows_ahead`` and ``births_ahead`` belong to the count rows with larger counts.  A year of
     b births has fewer than sqrt(2 b) distinct counts, which bounds the table.
     """
     hist = ranked.groupBy(SOURCE_YEAR, "births").agg(F.count(F.lit(1)).alias("_h"), F.sum("births").alias("_hb"))
     up = Window.partitionBy(SOURCE_YEAR).orderBy("births")
     ahead = up.rowsBetween(1, Window.unboundedFollowing)
     return hist.select(
-        SOURCE_YEAR, "births", F.row_number().over(up).alias("position"),
+        SOURCE_YEAR, "births", (F.count_if(F.col("births") > LISTED_LEVELS).over(up) + 1).cast("int").alias("position"),
         F.coalesce(F.lag("births").over(up), F.lit(0).cast("long")).alias("below"),
         F.sum("_h").over(up.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("level_rows"),
         F.coalesce(F.sum("_h").over(ahead), F.lit(0)).alias("rows_ahead"),
@@ -128,23 +131,38 @@ def _per_source_year(values: dict[int, int]) -> Column:
                         F.col(SOURCE_YEAR)).cast("long") if values else F.lit(0).cast("long")
 
 
+def _level_lists(segments: DataFrame) -> DataFrame:
+    """Per source year, ``_under`` with S(n) of the listed levels, and ``_segments``: all listed levels as one, then those above."""
+    listed = F.lit(LISTED_LEVELS).cast("long")
+    none = F.lit(0).cast("long")
+    every = F.sort_array(F.collect_list(F.struct("below", F.col("births").alias("top"), "level_rows", "under")))
+    under = F.flatten(F.transform(F.filter("_all", lambda s: s["below"] < listed), lambda s: F.transform(
+        F.sequence(s["below"] + 1, F.least(s["top"], listed)), lambda n: (n - 1) * s["level_rows"] + s["under"])))
+    above = F.transform(F.filter("_all", lambda s: s["top"] > listed), lambda s: F.struct(
+        F.greatest(s["below"], listed).alias("below"), s["top"].alias("top"), s["level_rows"].alias("level_rows"), s["under"].alias("under")))
+    first = F.struct(none.alias("below"), listed.alias("top"), none.alias("level_rows"), none.alias("under"))
+    return segments.groupBy(SOURCE_YEAR).agg(every.alias("_all")).select(
+        SOURCE_YEAR, under.alias("_under"), F.concat(F.array(first), above).alias("_segments"))
+
+
 def births_from_ranks(ranked: DataFrame, segments: DataFrame, per_year: dict[int, int], start: int, num_partitions: int,
                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """One row per birth with its computed id.
 
     Each count row is cut into chunks of levels, and the chunks are dealt to
     tasks in rank order by the births before them, so every task expands
-    about the same number.  Within its task a chunk is cut at its year's
-    segments, on each of which the id grows evenly with the level.
+    about the same number.  Within its task a chunk is cut into its listed levels
+    and its year's segments above them, on each of which the id grows evenly with
+    the level.
     """
-    lists = segments.groupBy(SOURCE_YEAR).agg(F.sort_array(F.collect_list(
-        F.struct("position", "below", F.col("births").alias("top"), "level_rows", "under"))).alias("_segments"))
     base = _per_source_year(year_bases(per_year, start))
+    lists = _level_lists(segments).withColumn("_base", base)
     last_chunk = F.floor((F.col("births") - 1) / F.lit(chunk_rows)).cast("long")
-    before = (base - F.lit(start - 1) + F.col("births_ahead") + (F.col("rank") - 1 - F.col("rows_ahead")) * F.col("births")
+    before = (F.col("births_ahead") + (F.col("rank") - 1 - F.col("rows_ahead")) * F.col("births")
               + F.col("_chunk") * F.lit(chunk_rows))
     per_task = max(1, -(-sum(per_year.values()) // num_partitions))
-    places = segments.select(SOURCE_YEAR, "births", "position", "rows_ahead", "births_ahead")
+    places = segments.select(SOURCE_YEAR, "births", "position", "rows_ahead",
+                             (base - F.lit(start - 1) + F.col("births_ahead")).alias("births_ahead"))
     chunks = (ranked.join(F.broadcast(places), [SOURCE_YEAR, "births"])
               .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
               .withColumn("_task", F.floor(before / F.lit(per_task)).cast("int"))
@@ -153,16 +171,17 @@ def births_from_ranks(ranked: DataFrame, segments: DataFrame, per_year: dict[int
               .join(F.broadcast(lists), SOURCE_YEAR))
     lo = F.col("_chunk") * F.lit(chunk_rows) + F.lit(1)
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows), F.col("births"))
-    met = F.filter(F.slice("_segments", F.lit(1), F.col("position")), lambda s: (s["top"] >= lo) & (s["below"] < hi))
     # What births of a piece share is worked out before it is expanded.
-    pieces = (chunks.withColumn("_s", F.explode(met)).select(
-        "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR, year_start(SOURCE_YEAR).alias("_start"), F.col("_s.level_rows").alias("_step"),
-        (base + F.col("_s.under") + F.col("rank") - F.col("_s.level_rows")).alias("_id"),
-        F.greatest(lo, F.col("_s.below") + 1).alias("_from"), F.least(hi, F.col("_s.top")).alias("_to")))
+    pieces = (chunks.withColumn("_piece", F.explode(F.sequence(F.lit(1), F.col("position")))).withColumn("_s", F.col("_segments")[F.col("_piece") - 1]).select(
+        "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR, "_under", year_start(SOURCE_YEAR).alias("_start"), F.col("_s.level_rows").alias("_step"),
+        (F.col("_base") + F.col("_s.under") + F.col("rank") - F.col("_s.level_rows")).alias("_id"),
+        F.greatest(lo, F.col("_s.below") + 1).alias("_from"), F.least(hi, F.col("_s.top")).alias("_to"))
+              .where(F.col("_from") <= F.col("_to")))
     births = pieces.withColumn("n", F.explode(F.sequence("_from", "_to")))
+    under = F.when(F.col("n") <= LISTED_LEVELS, F.col("_under")[F.col("n") - 1]).otherwise(F.col("n") * F.col("_step"))
     stamp = F.timestamp_add("MINUTE", minutes_offset("n"), F.col("_start"))
     return births.select(
-        stamp.alias("birth_ts"), (F.col("_id") + F.col("n") * F.col("_step")).alias("birth_id"),
+        stamp.alias("birth_ts"), (F.col("_id") + under).alias("birth_id"),
         F.year(stamp).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
 
 

@@ -148,3 +148,28 @@ def test_what_births_share_is_worked_out_before_they_are_expanded(spark):
         plan.numbered_births(fact, 1966, 1967, num_partitions=4)[0].explain()
     per_birth = out.getvalue().split("Generate")[0]
     assert "timestampadd" in per_birth and "make_timestamp" not in per_birth and "element_at" not in per_birth
+
+
+def test_ids_continue_from_listed_levels_to_those_above(spark):
+    counts = {"a": 70_000, "b": 5_000, "c": plan.LISTED_LEVELS + 1, "d": plan.LISTED_LEVELS, "e": 5_000, "f": 7}
+    fact = spark.createDataFrame([(1966, "AA", i, name, "F", c) for i, (name, c) in enumerate(counts.items())], FACT_SCHEMA)
+    births = plan.numbered_births(fact, 1966, 1966, num_partitions=3)[0].select("birth_id", "name_key").collect()
+    ranked = sorted(counts, key=lambda name: (-counts[name], name))
+    expected = [name for n in range(1, 70_001) for name in ranked if counts[name] >= n]
+    assert sorted(map(tuple, births)) == list(enumerate(expected, 1))
+
+
+def test_count_rows_are_cut_and_expanded_in_generated_code(spark):
+    fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", 30), (1967, "AB", 2, "n2", "M", 7)], FACT_SCHEMA)
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    out = io.StringIO()
+    try:
+        with contextlib.redirect_stdout(out):
+            plan.numbered_births(fact, 1966, 1967, num_partitions=4)[0].explain()
+    finally:
+        spark.conf.set(setting, before)
+    steps = [line for line in out.getvalue().splitlines() if " Generate explode" in line]
+    # A star marks steps with generated code; the others copy each row with its year's lists.
+    assert len(steps) >= 3 and all("*(" in line.split("Generate")[0] for line in steps)
