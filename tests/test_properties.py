@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.timeline import partition_no_of
 from tallyhouse.operators.quality import differing_rows
 from tallyhouse.operators.star import key_lookup
 from tallyhouse.plans import detail as plan
 from tallyhouse.plans import national, regional
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import OPEN_FILES, Warehouse
 
 FACT_SCHEMA = ("report_year int, region_code string, first_name_id int, name_key string, gender string, "
                "name_count int")
@@ -173,3 +174,7 @@ def test_count_rows_are_cut_and_expanded_in_generated_code(spark):
     steps = [line for line in out.getvalue().splitlines() if " Generate explode" in line]
     # A star marks steps with generated code; the others copy each row with its year's lists.
     assert len(steps) >= 3 and all("*(" in line.split("Generate")[0] for line in steps)
+
+
+def test_one_task_can_write_to_every_time_partition_without_sorting():
+    assert partition_no_of(dt.datetime(9999, 1, 1)) <= OPEN_FILES
