@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _POSITION_MASK = (1 << 33) - 1
+# Rows that a task can sort in memory.
+SORTED_ROWS = 500_000
 
 
 def _as_cols(cols) -> list[Column]:
@@ -96,3 +98,13 @@ def assign_surrogate_keys(
 def partitions_for(rows: int, rows_per_partition: int, floor: int = 1) -> int:
     """Partition count that keeps about ``rows_per_partition`` rows per task."""
     return int(max(floor, -(-max(rows, 0) // max(rows_per_partition, 1))))
+
+
+def sort_partitions(df: DataFrame, rows: int) -> int | None:
+    """Partitions in which ``rows`` rows are sorted without spilling; None leaves smaller inputs to Spark.
+
+    Spark merges partitions by their compressed size, and sorted rows take many times
+    that in memory.  A number given here is kept.
+    """
+    parts = partitions_for(rows, SORTED_ROWS)
+    return max(parts, default_partitions(df)) if parts > df.sparkSession.sparkContext.defaultParallelism else None

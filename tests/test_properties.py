@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.timeline import partition_no_of
+from tallyhouse.operators import numbering
 from tallyhouse.operators.quality import differing_rows
 from tallyhouse.operators.star import key_lookup
 from tallyhouse.plans import detail as plan
@@ -178,3 +179,14 @@ def test_count_rows_are_cut_and_expanded_in_generated_code(spark):
 
 def test_one_task_can_write_to_every_time_partition_without_sorting():
     assert partition_no_of(dt.datetime(9999, 1, 1)) <= OPEN_FILES
+
+
+def test_sorted_rows_of_a_task_are_bounded(spark):
+    frame = spark.range(1)
+    assert numbering.sort_partitions(frame, numbering.SORTED_ROWS) is None
+    assert numbering.sort_partitions(frame, 100 * numbering.SORTED_ROWS) == 100
+    lines = spark.createDataFrame([("QA.TXT", "QA", "F", 2000, f"n{k}", 5) for k in range(300)], "file_name string, region_code string, gender string, birth_year int, first_name string, name_count int")
+    lookup = spark.createDataFrame([("QA", "One")], "region_code string, region_name string")
+    landing = lines.withColumn("received_at", F.lit("2020-01-01").cast("timestamp_ntz"))
+    dealt = regional.region_rows(landing, lookup, parts=20).groupBy(F.spark_partition_id()).count().collect()
+    assert len(dealt) > 8 and sum(d["count"] for d in dealt) == 300
