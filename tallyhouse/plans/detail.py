@@ -31,7 +31,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.timeline import minutes_offset, ntz, partition_no_of, range_partition_no, year_start
+from tallyhouse.functions.timeline import birth_stamp, minutes_offset, ntz, partition_no_of, range_partition_no, year_start
 from tallyhouse.operators.expand import DEFAULT_CHUNK_ROWS, capped_count
 from tallyhouse.operators.numbering import global_row_number_cached, partitions_for
 from tallyhouse.operators.quality import IntegrityError, assert_unique_ids
@@ -43,7 +43,7 @@ DETAIL_TABLE = "birth_detail"
 PARTITIONED_TABLE = "birth_detail_pt"
 SOURCE_YEAR = "source_year"
 ROWS_PER_TASK = 2_000_000
-# Levels of a year for which the births below them are listed one by one.
+# Levels of a year for which the births below them and the stamps are listed one by one.  They span 14 days, so their births stay in the year.
 LISTED_LEVELS = 4096
 DETAIL_SCHEMA = ("birth_ts timestamp_ntz, birth_id bigint, birth_year int, region_code string, "
                  "first_name_id int, name_key string, gender string, source_year int")
@@ -132,7 +132,7 @@ def _per_source_year(values: dict[int, int]) -> Column:
 
 
 def _level_lists(segments: DataFrame) -> DataFrame:
-    """Per source year, ``_under`` with S(n) of the listed levels, and ``_segments``: all listed levels as one, then those above."""
+    """Per source year, ``_under`` with S(n) and ``_stamps`` of the listed levels, and ``_segments``: all listed levels as one, then those above."""
     listed = F.lit(LISTED_LEVELS).cast("long")
     none = F.lit(0).cast("long")
     every = F.sort_array(F.collect_list(F.struct("below", F.col("births").alias("top"), "level_rows", "under")))
@@ -141,8 +141,9 @@ def _level_lists(segments: DataFrame) -> DataFrame:
     above = F.transform(F.filter("_all", lambda s: s["top"] > listed), lambda s: F.struct(
         F.greatest(s["below"], listed).alias("below"), s["top"].alias("top"), s["level_rows"].alias("level_rows"), s["under"].alias("under")))
     first = F.struct(none.alias("below"), listed.alias("top"), none.alias("level_rows"), none.alias("under"))
+    stamps = F.transform(F.sequence(F.lit(1), F.lit(LISTED_LEVELS)), lambda n: birth_stamp(SOURCE_YEAR, n))
     return segments.groupBy(SOURCE_YEAR).agg(every.alias("_all")).select(
-        SOURCE_YEAR, under.alias("_under"), F.concat(F.array(first), above).alias("_segments"))
+        SOURCE_YEAR, under.alias("_under"), stamps.alias("_stamps"), F.concat(F.array(first), above).alias("_segments"))
 
 
 def births_from_ranks(ranked: DataFrame, segments: DataFrame, per_year: dict[int, int], start: int, num_partitions: int,
@@ -173,16 +174,17 @@ def births_from_ranks(ranked: DataFrame, segments: DataFrame, per_year: dict[int
     hi = F.least((F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows), F.col("births"))
     # What births of a piece share is worked out before it is expanded.
     pieces = (chunks.withColumn("_piece", F.explode(F.sequence(F.lit(1), F.col("position")))).withColumn("_s", F.col("_segments")[F.col("_piece") - 1]).select(
-        "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR, "_under", year_start(SOURCE_YEAR).alias("_start"), F.col("_s.level_rows").alias("_step"),
+        "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR, "_under", "_stamps", year_start(SOURCE_YEAR).alias("_start"), F.col("_s.level_rows").alias("_step"),
         (F.col("_base") + F.col("_s.under") + F.col("rank") - F.col("_s.level_rows")).alias("_id"),
         F.greatest(lo, F.col("_s.below") + 1).alias("_from"), F.least(hi, F.col("_s.top")).alias("_to"))
               .where(F.col("_from") <= F.col("_to")))
     births = pieces.withColumn("n", F.explode(F.sequence("_from", "_to")))
-    under = F.when(F.col("n") <= LISTED_LEVELS, F.col("_under")[F.col("n") - 1]).otherwise(F.col("n") * F.col("_step"))
-    stamp = F.timestamp_add("MINUTE", minutes_offset("n"), F.col("_start"))
+    listed = F.col("n") <= LISTED_LEVELS
+    under = F.when(listed, F.col("_under")[F.col("n") - 1]).otherwise(F.col("n") * F.col("_step"))
+    stamp = F.when(listed, F.col("_stamps")[F.col("n") - 1]).otherwise(F.timestamp_add("MINUTE", minutes_offset("n"), F.col("_start")))
     return births.select(
         stamp.alias("birth_ts"), (F.col("_id") + under).alias("birth_id"),
-        F.year(stamp).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
+        F.when(listed, F.col(SOURCE_YEAR)).otherwise(F.year(stamp)).alias("birth_year"), "region_code", "first_name_id", "name_key", "gender", SOURCE_YEAR)
 
 
 def numbered_births(fact: DataFrame, first_year: int = DETAIL_FIRST_YEAR, last_year: int = DETAIL_LAST_YEAR,

@@ -190,3 +190,16 @@ def test_sorted_rows_of_a_task_are_bounded(spark):
     landing = lines.withColumn("received_at", F.lit("2020-01-01").cast("timestamp_ntz"))
     dealt = regional.region_rows(landing, lookup, parts=20).groupBy(F.spark_partition_id()).count().collect()
     assert len(dealt) > 8 and sum(d["count"] for d in dealt) == 300
+
+
+def test_stamps_continue_from_listed_levels_to_those_above(spark, capsys):
+    top = plan.LISTED_LEVELS + 120_000
+    fact = spark.createDataFrame([(1966, "AA", 1, "n1", "F", top)], FACT_SCHEMA)
+    births = plan.numbered_births(fact, 1966, 1966, num_partitions=3)[0]
+    # A list lookup is cheaper than time arithmetic for every birth.
+    births.explain()
+    assert "_stamps" in capsys.readouterr().out.split("Generate")[0]
+    n = F.col("birth_id")
+    minutes = F.floor(n * 51 / 10).cast("long")
+    wrong = births.where((F.col("birth_ts") != F.timestamp_add("MINUTE", minutes, F.lit("1966-01-01").cast("timestamp_ntz"))) | (F.year("birth_ts") != F.col("birth_year")))
+    assert births.count() == top and wrong.count() == 0
