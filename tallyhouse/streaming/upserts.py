@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.validation import single_row_rules
@@ -38,15 +38,20 @@ class UpsertSpec:
 
 
 def latest_rows(rows: DataFrame, key_names: list[str]) -> DataFrame:
-    """Per key, all distinct rows at its latest ``received_at``."""
-    latest = rows.groupBy(*key_names).agg(F.max("received_at").alias("received_at"))
-    return rows.join(latest, [*key_names, "received_at"], "left_semi").distinct()
+    """Per key, all distinct rows at its latest ``received_at``.
+
+    One shuffle and one sort find both: the latest rows come first, and identical ones share a rank.
+    """
+    others = [c for c in rows.columns if c not in key_names and c != "received_at"]
+    order = Window.partitionBy(*key_names).orderBy(F.desc_nulls_last("received_at"), *others)
+    placed = rows.withColumns({"_latest": F.first("received_at").over(order), "_line": F.row_number().over(order), "_rank": F.rank().over(order)})
+    return placed.where("received_at = _latest and _line = _rank").drop("_latest", "_line", "_rank")
 
 
 def split_ties(state: DataFrame, key_names: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that win their keys, and the rows of keys whose latest time is shared by differing rows."""
-    tied = state.groupBy(*key_names).agg(F.count("*").alias("rows")).where("rows > 1")
-    return state.join(tied, key_names, "left_anti"), state.join(tied, key_names, "left_semi")
+    counted = state.withColumn("_rows", F.count("*").over(Window.partitionBy(*key_names)))
+    return counted.where("_rows = 1").drop("_rows"), counted.where("_rows > 1").drop("_rows")
 
 
 def upsert_stream(wh: Warehouse, spec: UpsertSpec, stream: DataFrame, select: Callable[[DataFrame], DataFrame],

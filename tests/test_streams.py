@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import facts
+from tallyhouse.streaming.upserts import latest_rows, split_ties
 
 YEARLY = "file_name string, first_name string, gender string, name_count int, received_at timestamp_ntz"
 REGIONAL = "file_name string, region_code string, gender string, birth_year int, first_name string, name_count int, received_at timestamp_ntz"
@@ -120,3 +121,14 @@ def test_stream_without_files(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     stream = spark.readStream.schema(YEARLY).parquet(str(tmp_path / "landing"))
     assert rows(facts.stream_yearly_counts_upsert(wh, stream, str(tmp_path / "progress"))) == []
+
+
+def test_latest_lines_take_one_shuffle(spark, capsys):
+    lines = [("a", 1, 5), ("a", 2, 6), ("a", 2, 6), ("a", 2, 7), ("b", 3, 1), ("b", 3, 1), ("c", None, 1)]
+    rows = spark.createDataFrame(lines, "k string, received_at int, v int")
+    latest = latest_rows(rows, ["k"])
+    latest.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, 6), ("a", 2, 7), ("b", 3, 1)]
+    winning, tied = split_ties(latest, ["k"])
+    assert [tuple(r) for r in winning.collect()] == [("b", 3, 1)] and tied.count() == 2
